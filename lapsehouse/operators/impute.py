@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsehouse.operators.median import group_medians, overall_median
+from lapsehouse.operators.median import medians_with_overall
 
 PROVINCE, NATIONAL = "province", "national"
 
@@ -23,10 +23,9 @@ def fill_values(
     ``min_count`` known values and a non-NULL group); ``overall`` has
     exactly one row with ``known`` and ``median`` over all known values.
     """
-    per_group = group_medians(known, value_col, [group_col]).withColumn(
-        "qualifies", (F.col("known") >= min_count) & F.col(group_col).isNotNull()
-    )
-    return per_group, overall_median(known, value_col)
+    per_group, overall = medians_with_overall(known, value_col, group_col)
+    per_group = per_group.withColumn("qualifies", (F.col("known") >= min_count) & F.col(group_col).isNotNull())
+    return per_group, overall
 
 
 def impute_median(

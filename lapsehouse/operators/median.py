@@ -14,6 +14,11 @@ k-th smallest value of a group is found by three rounds of counting:
 
 The median interpolates the two middle values and is rounded half away
 from zero to whole cents.
+
+When every group is known to have few distinct values (a sketch of the
+distinct count per group is checked first), Spark's exact ``percentile``
+aggregate is used instead: its per-group buffer holds one entry per
+distinct value, which that check bounds, and it needs a single pass.
 """
 
 from __future__ import annotations
@@ -23,10 +28,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsehouse.operators.materialize import materialize
 from lapsehouse.schemas import MONEY
 
 _SHIFTS = (32, 16, 0)
+_BUCKET_BITS = 16
 _FULL_RANGE = (-(1 << 48), (1 << 48) - 1)
+#: Largest distinct-value count per group for the single-pass exact aggregate.
+PERCENTILE_DISTINCT_LIMIT = 1_000_000
+#: Relative error of the distinct-count sketch used for that check.
+_SKETCH_RSD = 0.02
 
 
 def _same(cols: Sequence[str], prefix: str):
@@ -34,20 +45,26 @@ def _same(cols: Sequence[str], prefix: str):
 
 
 def kth_values(
-    values: DataFrame, group_cols: Sequence[str], targets: DataFrame, few_groups: bool = False
+    values: DataFrame,
+    group_cols: Sequence[str],
+    targets: DataFrame,
+    few_groups: bool = False,
+    shifts: Sequence[int] = _SHIFTS,
 ) -> DataFrame:
     """The value of rank ``_rank`` (1-based, ascending) for each target.
 
     ``values``: group columns and ``_v`` (long, non-NULL).
     ``targets``: group columns, ``_target`` (an id) and ``_rank``.
     ``few_groups`` states that the groups are a known, small set, so the
-    search ranges (two per group at most) are broadcast.
+    search ranges (two per group at most) are broadcast. ``shifts`` are the
+    bucket widths (as bit shifts) of the rounds; the first must cover the
+    whole value range in at most 2**16 buckets and the last must be 0.
     Returns group columns, ``_target`` and ``_value``.
     """
     group_cols = list(group_cols)
     keys = group_cols + ["_target"]
     state = targets.withColumn("_lo", F.lit(_FULL_RANGE[0])).withColumn("_hi", F.lit(_FULL_RANGE[1]))
-    for shift in _SHIFTS:
+    for shift in shifts:
         # The search ranges of a group are either equal or disjoint, so each
         # value meets at most one of them.
         ranges = state.select(*[F.col(c).alias("_r" + c) for c in group_cols], "_lo", "_hi").distinct()
@@ -69,15 +86,29 @@ def kth_values(
         picked = cum.join(wanted, _same(group_cols + ["_lo"], "_s")).filter(
             (F.col("_cum") - F.col("_n") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum"))
         )
-        state = picked.select(
-            *[F.col("_s" + c).alias(c) for c in keys],
-            (F.col("_rank") - (F.col("_cum") - F.col("_n"))).alias("_rank"),
-            F.shiftleft(F.col("_b"), shift).alias("_lo"),
-            (F.shiftleft(F.col("_b") + 1, shift) - 1).alias("_hi"),
+        # At most two rows per group: materialised so that the next round
+        # reads it as a small table instead of re-planning this round.
+        state = materialize(
+            picked.select(
+                *[F.col("_s" + c).alias(c) for c in keys],
+                (F.col("_rank") - (F.col("_cum") - F.col("_n"))).alias("_rank"),
+                F.shiftleft(F.col("_b"), shift).alias("_lo"),
+                (F.shiftleft(F.col("_b") + 1, shift) - 1).alias("_hi"),
+            )
         )
     return state.select(*keys, F.col("_lo").alias("_value"))
 
 
+def _shifts_for(lo: int | None, hi: int | None) -> list[int]:
+    """Rounds needed for values in ``[lo, hi]``: start at the narrowest covering width."""
+    if lo is None:
+        return [0]
+    for start in (0, 16, 32):
+        if (hi >> start) - (lo >> start) < (1 << _BUCKET_BITS):
+            return list(range(start, -1, -_BUCKET_BITS))
+    return list(_SHIFTS)
+
+
 def group_medians(
     df: DataFrame,
     value_col: str,
@@ -99,12 +130,26 @@ def group_medians(
         *group_cols, (F.col(value_col) * 100).cast("long").alias("_v")
     )
     counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_count"))
-    middle = [
-        counts.select(*group_cols, F.lit(0).alias("_target"), F.floor((F.col("_count") + 1) / 2).cast("long").alias("_rank")),
-        counts.select(*group_cols, F.lit(1).alias("_target"), F.ceil((F.col("_count") + 1) / 2).cast("long").alias("_rank")),
-    ]
-    kth = kth_values(values, group_cols, middle[0].unionByName(middle[1]), few_groups=overall)
-    pairs = kth.groupBy(*group_cols).agg(F.sum("_value").alias("_twice"))
+    # One small job: the widest group's distinct count (sketched) and the value range.
+    spread = (
+        values.groupBy(*group_cols)
+        .agg(F.approx_count_distinct("_v", _SKETCH_RSD).alias("_nd"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        .agg(F.max("_nd").alias("widest"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi"))
+        .first()
+    )
+    widest = spread["widest"]
+    if widest is not None and widest <= PERCENTILE_DISTINCT_LIMIT:
+        pairs = values.groupBy(*group_cols).agg((F.percentile("_v", 0.5) * 2).alias("_twice"))
+    else:
+        middle = [
+            counts.select(*group_cols, F.lit(0).alias("_target"), F.floor((F.col("_count") + 1) / 2).cast("long").alias("_rank")),
+            counts.select(*group_cols, F.lit(1).alias("_target"), F.ceil((F.col("_count") + 1) / 2).cast("long").alias("_rank")),
+        ]
+        kth = kth_values(
+            values, group_cols, middle[0].unionByName(middle[1]), few_groups=overall,
+            shifts=_shifts_for(spread["lo"], spread["hi"]),
+        )
+        pairs = kth.groupBy(*group_cols).agg(F.sum("_value").alias("_twice"))
     # (a + b) / 2 in cents, rounded half away from zero.
     twice = F.col("_twice")
     cents = F.when(twice >= 0, F.floor((twice + 1) / 2)).otherwise(-F.floor((-twice + 1) / 2))
@@ -116,6 +161,36 @@ def group_medians(
     return joined.select(*group_cols, F.col("_count").alias(count_name), F.col(median_name))
 
 
+def medians_with_overall(
+    df: DataFrame, value_col: str, group_col: str, count_name: str = "known", median_name: str = "median"
+) -> tuple[DataFrame, DataFrame]:
+    """Per-group medians and the overall median, found in the same counting rounds.
+
+    Each value is counted once for its group and once for the overall
+    scope, so both results share every pass over the data. Returns
+    ``(per_group, overall)`` as :func:`group_medians` and
+    :func:`overall_median` would.
+    """
+    scopes = F.explode(
+        F.array(
+            F.struct(F.lit(0).alias("_scope"), F.col(group_col).alias("_grp")),
+            F.struct(F.lit(1).alias("_scope"), F.lit(None).cast(df.schema[group_col].dataType).alias("_grp")),
+        )
+    )
+    scoped = df.filter(F.col(value_col).isNotNull()).select(scopes.alias("_k"), value_col).select(
+        "_k._scope", "_k._grp", value_col
+    )
+    both = group_medians(scoped, value_col, ["_scope", "_grp"], count_name, median_name)
+    both = materialize(both)
+    per_group = both.filter(F.col("_scope") == 0).select(F.col("_grp").alias(group_col), count_name, median_name)
+    overall_rows = both.filter(F.col("_scope") == 1).select(F.lit(0).alias("_g"), count_name, median_name)
+    one = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
+    overall = one.join(F.broadcast(overall_rows), "_g", "left").select(
+        F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name), F.col(median_name)
+    )
+    return per_group, overall
+
+
 def overall_median(df: DataFrame, value_col: str, count_name: str = "known", median_name: str = "median") -> DataFrame:
     """Exactly one row: count and median of all non-NULL values; NULL median when none."""
     one = df.sparkSession.range(1).select(F.lit(0).alias("_g"))

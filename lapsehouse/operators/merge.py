@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsehouse.operators.materialize import materialize
 from lapsehouse.operators.numbering import number_rows
 
 
@@ -68,7 +69,7 @@ def assign_new_keys(
     depend on partitioning and never collide with keys up to ``start``.
     """
     # Materialised once so that the split below does not compute ``df`` twice.
-    flagged = df.withColumn("_new", is_new).checkpoint(eager=True)
+    flagged = materialize(df.withColumn("_new", is_new))
     old = flagged.filter(~F.col("_new")).drop("_new")
     fresh = number_rows(flagged.filter(F.col("_new")).drop("_new"), order_by, "_key", start)
     fresh = fresh.withColumn(key_col, F.col("_key")).drop("_key")

@@ -7,12 +7,12 @@ rows in a total order with work spread over all tasks:
 
 1. range-partition the rows on the full sort order (a hot key is split
    across partitions by its later sort columns) and sort each partition;
-2. write the result to the reliable checkpoint folder, so that both passes
-   below see exactly the same partitions whatever executors are lost;
+2. tag each row with its partition and its position inside it, and write
+   the result once to the checkpoint folder, so that the passes below see
+   exactly the same numbers whatever executors are lost;
 3. count the rows of each partition (one row per partition reaches the
    driver, a bound set by the partition count, not by the data);
-4. add the cumulative count of earlier partitions to the position of each
-   row inside its partition.
+4. add the cumulative count of earlier partitions to each row's position.
 
 The numbers depend only on the data and the order, never on how the data
 was split, so reruns give identical keys.
@@ -25,24 +25,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsehouse.session import ensure_checkpoint_dir
+from lapsehouse.operators.materialize import materialize
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition row index in its low 33 bits
-
-
-def _cumulative_offsets(ordered: DataFrame) -> Column:
-    counts = dict(
-        ordered.groupBy(F.spark_partition_id().alias("pid")).count().collect()
-    )
-    offsets, running = [], 0
-    for pid in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    if not offsets:
-        return F.lit(0).cast("long")
-    return F.element_at(
-        F.array(*[F.lit(o).cast("long") for o in offsets]), F.spark_partition_id() + 1
-    )
+#: monotonically_increasing_id keeps the row index within its partition in the low 33 bits.
+_POSITION_BITS = 33
 
 
 def number_rows(
@@ -57,15 +43,25 @@ def number_rows(
     arbitrary but consistent order, which is harmless when tied rows are
     identical copies.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = (
-        df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    pid = F.spark_partition_id()
+    tagged = ordered.withColumn("_pid", pid).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POSITION_BITS)
     )
-    offset = _cumulative_offsets(ordered)
-    position = F.monotonically_increasing_id() - F.shiftleft(
-        F.spark_partition_id().cast("long"), _POSITION_BITS
+    stored = materialize(tagged)
+    # One row per partition reaches the driver.
+    counts = dict(stored.groupBy("_pid").count().collect())
+    offsets, running = [], 0
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    offset = (
+        F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
+        if offsets
+        else F.lit(0).cast("long")
     )
-    return ordered.withColumn(name, F.lit(start).cast("long") + offset + position + 1)
+    numbered = stored.withColumn(name, F.lit(start).cast("long") + offset + F.col("_pos") + 1)
+    return numbered.drop("_pid", "_pos")
 
 
 def rank_within_groups(

@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from lapsehouse.functions.calendar import date_key, in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
 from lapsehouse.operators.joins import broadcast_if_small
+from lapsehouse.operators.materialize import materialize
 from lapsehouse.operators.numbering import number_rows
 from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import upsert_clients
@@ -46,14 +47,19 @@ LATE_AFTER_DAYS = 90
 
 # -- dimensions the facts resolve against -----------------------------------
 def current_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The client and product dimensions after this run's upserts (not written)."""
+    """The client and product dimensions after this run's upserts.
+
+    Both are materialised in the checkpoint folder once, so that every join
+    and check of a job reads them instead of recomputing deduplication,
+    keys and medians.
+    """
     clients = upsert_clients(
         read_table(spark, tables_dir, "client_dim_state"), read_table(spark, tables_dir, "client_records")
     )
     products = upsert_products(
         read_table(spark, tables_dir, "product_dim_state"), read_table(spark, tables_dir, "product_lines")
     )
-    return clients, products
+    return materialize(clients), materialize(products)
 
 
 # -- resolution ---------------------------------------------------------
@@ -89,11 +95,12 @@ def resolve_lapses(lapses: DataFrame, clients: DataFrame, products: DataFrame) -
 def with_lapse_ids(lapses: DataFrame, start: int = 0) -> DataFrame:
     """Add ``lapse_id`` in delivery order, continuing after ``start``.
 
-    Files are ordered by first arrival; the per-file table (one row per
-    delivery file) is broadcast when small.
+    Files are ordered by first arrival. The per-file table has one row per
+    delivery file; adaptive execution measures it after the aggregation and
+    broadcasts it when it is small, without an extra pass to count it.
     """
     files = lapses.groupBy("source_file").agg(F.min("ingested_at").alias("_file_first"))
-    keyed = lapses.join(broadcast_if_small(files), "source_file")
+    keyed = lapses.join(files, "source_file")
     order = [F.col("_file_first"), F.col("source_file"), F.col("row_index")]
     return number_rows(keyed, order, "lapse_id", start).drop("_file_first")
 
@@ -336,7 +343,6 @@ def append_new_lapse_files(
             break
         if clients is None:
             clients, products = current_dimensions(spark, tables_dir)
-            clients = clients.checkpoint(eager=True)
         names = [r["source_file"] for r in files]
         rows = lapses.filter(F.col("source_file").isin(names))
         numbered = with_lapse_ids(rows, offsets[names[0]])
