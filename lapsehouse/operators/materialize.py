@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from lapsehouse.session import ensure_checkpoint_dir
 
@@ -26,3 +26,10 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(df)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_observed(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also returning aggregate ``metrics`` observed during the same write."""
+    obs = Observation(f"materialize_{uuid.uuid4().hex[:8]}")
+    stored = materialize(df.observe(obs, *metrics))
+    return stored, obs.get

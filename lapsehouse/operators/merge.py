@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsehouse.operators.materialize import materialize
+from lapsehouse.operators.materialize import materialize_observed
 from lapsehouse.operators.numbering import number_rows
 
 
@@ -60,16 +60,22 @@ def assign_new_keys(
     key_col: str,
     is_new: Column,
     order_by: Sequence[Column],
-    start: int,
+    start: int | None = None,
 ) -> DataFrame:
     """Give rows where ``is_new`` holds the keys start+1, start+2, ... in ``order_by`` order.
 
-    Other rows keep their key. The new rows are numbered with
+    Other rows keep their key. ``start`` defaults to the largest key among
+    the other rows (0 when there are none). The new rows are numbered with
     :func:`lapsehouse.operators.numbering.number_rows`, so keys do not
-    depend on partitioning and never collide with keys up to ``start``.
+    depend on partitioning and never collide with existing keys.
     """
-    # Materialised once so that the split below does not compute ``df`` twice.
-    flagged = materialize(df.withColumn("_new", is_new))
+    # Materialised once so that the split below does not compute ``df`` twice;
+    # the largest existing key is observed during the same write.
+    flagged, seen = materialize_observed(
+        df.withColumn("_new", is_new), F.max(F.when(~is_new, F.col(key_col))).alias("max_key")
+    )
+    if start is None:
+        start = int(seen["max_key"]) if seen["max_key"] is not None else 0
     old = flagged.filter(~F.col("_new")).drop("_new")
     fresh = number_rows(flagged.filter(F.col("_new")).drop("_new"), order_by, "_key", start)
     fresh = fresh.withColumn(key_col, F.col("_key")).drop("_key")

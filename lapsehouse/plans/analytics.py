@@ -146,9 +146,9 @@ def inactive_product_lapses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def province_lapse_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients on file, lapsing clients and lapses per thousand clients, per province."""
-    clients, _ = current_dimensions(spark, tables_dir)
-    on_file = clients.groupBy("province").agg(F.count(F.lit(1)).alias("clients"))
-    lapsing = analytical_rows(spark, tables_dir).groupBy(F.col("province").alias("_p")).agg(
+    dimensions = current_dimensions(spark, tables_dir)
+    on_file = dimensions[0].groupBy("province").agg(F.count(F.lit(1)).alias("clients"))
+    lapsing = analytical_rows(spark, tables_dir, dimensions).groupBy(F.col("province").alias("_p")).agg(
         F.count_distinct("client_id").alias("lapsing_clients"), F.count(F.lit(1)).alias("lapses")
     )
     joined = on_file.join(lapsing, on_file["province"].eqNullSafe(lapsing["_p"]), "left")

@@ -272,7 +272,7 @@ def upsert_clients(state: DataFrame, records: DataFrame) -> DataFrame:
         "income_imputed", F.when(F.col("_from_feed"), F.lit(False)).otherwise(F.col("income_imputed"))
     ).drop("_from_feed")
     keyed = assign_new_keys(
-        merged, "client_key", F.col("_is_new"), [F.col("client_id")], max_key(state, "client_key")
+        merged, "client_key", F.col("_is_new"), [F.col("client_id")]
     ).drop("_is_new")
     return impute_dimension(keyed).select(*CLIENT_DIM.fieldNames())
 

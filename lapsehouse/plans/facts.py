@@ -46,20 +46,27 @@ LATE_AFTER_DAYS = 90
 
 
 # -- dimensions the facts resolve against -----------------------------------
-def current_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The client and product dimensions after this run's upserts.
+def current_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client dimension after this run's upsert, materialised once.
 
-    Both are materialised in the checkpoint folder once, so that every join
-    and check of a job reads them instead of recomputing deduplication,
-    keys and medians.
+    Every join and check of a job then reads it instead of recomputing
+    deduplication, keys and medians.
     """
-    clients = upsert_clients(
-        read_table(spark, tables_dir, "client_dim_state"), read_table(spark, tables_dir, "client_records")
+    return materialize(
+        upsert_clients(read_table(spark, tables_dir, "client_dim_state"), read_table(spark, tables_dir, "client_records"))
     )
-    products = upsert_products(
-        read_table(spark, tables_dir, "product_dim_state"), read_table(spark, tables_dir, "product_lines")
+
+
+def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension after this run's upsert, materialised once."""
+    return materialize(
+        upsert_products(read_table(spark, tables_dir, "product_dim_state"), read_table(spark, tables_dir, "product_lines"))
     )
-    return materialize(clients), materialize(products)
+
+
+def current_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The client and product dimensions after this run's upserts."""
+    return current_clients(spark, tables_dir), current_products(spark, tables_dir)
 
 
 # -- resolution ---------------------------------------------------------
@@ -129,15 +136,23 @@ def star_rows(resolved: DataFrame, calendar: DataFrame, run: Run | None = None)
     return rows.withColumn("loaded_at", run.ts()).select(*VIEW_COLUMNS)
 
 
-def resolved_lapses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resolved_lapses(
+    spark: SparkSession, tables_dir: str, dimensions: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """All delivered lapse rows resolved against this run's dimensions (no ids)."""
-    clients, products = current_dimensions(spark, tables_dir)
+    clients, products = dimensions or current_dimensions(spark, tables_dir)
     return resolve_lapses(read_table(spark, tables_dir, "lapse_records"), clients, products)
 
 
-def analytical_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the analytical view without ``lapse_id`` and ``loaded_at``, for aggregates."""
-    return star_rows(resolved_lapses(spark, tables_dir), calendar_days(spark))
+def analytical_rows(
+    spark: SparkSession, tables_dir: str, dimensions: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Rows of the analytical view without ``lapse_id`` and ``loaded_at``, for aggregates.
+
+    ``dimensions`` (clients, products) may be passed when the caller has
+    built them already.
+    """
+    return star_rows(resolved_lapses(spark, tables_dir, dimensions), calendar_days(spark))
 
 
 # -- queries ----------------------------------------------------------------
@@ -226,8 +241,7 @@ def lapse_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unresolved client references in lapse deliveries, with lapses and premium per id."""
     lapses = read_table(spark, tables_dir, "lapse_records")
-    clients, _ = current_dimensions(spark, tables_dir)
-    known = clients.select(F.col("client_id").alias("_cid"))
+    known = current_clients(spark, tables_dir).select(F.col("client_id").alias("_cid"))
     orphans = lapses.join(known, lapses["client_id"] == known["_cid"], "left_anti")
     return orphans.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("lapses"),
@@ -241,8 +255,7 @@ def orphan_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lapses = read_table(spark, tables_dir, "lapse_records").withColumn(
         "_code", normalize_code(F.col("product_code"))
     )
-    _, products = current_dimensions(spark, tables_dir)
-    known = broadcast_if_small(products.select(F.col("product_code").alias("_known")))
+    known = broadcast_if_small(current_products(spark, tables_dir).select(F.col("product_code").alias("_known")))
     orphans = lapses.join(known, lapses["_code"] == known["_known"], "left_anti")
     return orphans.groupBy(F.col("_code").alias("product_code")).agg(
         F.count(F.lit(1)).alias("lapses"), F.count_distinct("product_code").alias("raw_forms")

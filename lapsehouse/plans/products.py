@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsehouse.operators.dedup import latest_by_key
-from lapsehouse.operators.merge import assign_new_keys, max_key, upsert
+from lapsehouse.operators.merge import assign_new_keys, upsert
 from lapsehouse.operators.numbering import number_rows
 from lapsehouse.plans.staging import product_rows
 from lapsehouse.runs import SCHEDULED_RUN, Run
@@ -44,7 +44,7 @@ def upsert_products(state: DataFrame, lines: DataFrame) -> DataFrame:
         keep_cols=["product_key"],
     )
     keyed = assign_new_keys(
-        merged, "product_key", F.col("_is_new"), [F.col("product_code")], max_key(state, "product_key")
+        merged, "product_key", F.col("_is_new"), [F.col("product_code")]
     )
     return keyed.select(*PRODUCT_DIM.fieldNames())
 

@@ -26,7 +26,7 @@ from lapsehouse.operators.quality import (
     check_count,
     checks_from_counts,
 )
-from lapsehouse.plans.facts import current_dimensions, resolve_lapses
+from lapsehouse.plans.facts import current_clients, current_dimensions, current_products, resolve_lapses
 from lapsehouse.runs import SCHEDULED_RUN, Run
 from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
@@ -116,17 +116,15 @@ def check_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_orphan_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check facts for lapses that reference no known client."""
-    clients, _ = current_dimensions(spark, tables_dir)
     lapses = read_table(spark, tables_dir, "lapse_records").select("client_id")
-    known = clients.select(F.col("client_id").alias("_cid"))
+    known = current_clients(spark, tables_dir).select(F.col("client_id").alias("_cid"))
     return check_count(ORPHAN_CLIENTS, lapses.join(known, lapses["client_id"] == known["_cid"], "left_anti"))
 
 
 def check_orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check facts for lapses that reference no known product."""
-    _, products = current_dimensions(spark, tables_dir)
     lapses = read_table(spark, tables_dir, "lapse_records").select(normalize_code(F.col("product_code")).alias("_code"))
-    known = broadcast_if_small(products.select(F.col("product_code").alias("_known")))
+    known = broadcast_if_small(current_products(spark, tables_dir).select(F.col("product_code").alias("_known")))
     return check_count(ORPHAN_PRODUCTS, lapses.join(known, lapses["_code"] == known["_known"], "left_anti"))
 
 
