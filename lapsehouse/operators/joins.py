@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsehouse.operators.materialize import materialize_observed
+
 #: Largest dimension, in rows, that is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -22,6 +24,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a derived lookup table once and broadcast it if it has at most ``max_rows`` rows.
+
+    The row count is observed while the table is written, so the check
+    costs no extra pass; above the bound the table is left to a shuffle join.
+    """
+    stored, seen = materialize_observed(df, F.count(F.lit(1)).alias("rows"))
+    return F.broadcast(stored) if seen["rows"] <= max_rows else stored
+
+
 def lookup_key(
     facts: DataFrame,
     dim: DataFrame,

@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lapsehouse.functions.calendar import date_key, in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
-from lapsehouse.operators.joins import broadcast_if_small
+from lapsehouse.operators.joins import broadcast_if_small, small_side
 from lapsehouse.operators.materialize import materialize
 from lapsehouse.operators.numbering import number_rows
 from lapsehouse.plans.calendar import calendar_days
@@ -103,10 +103,11 @@ def with_lapse_ids(lapses: DataFrame, start: int = 0) -> DataFrame:
     """Add ``lapse_id`` in delivery order, continuing after ``start``.
 
     Files are ordered by first arrival. The per-file table has one row per
-    delivery file; adaptive execution measures it after the aggregation and
-    broadcasts it when it is small, without an extra pass to count it.
+    delivery file; it is broadcast when its row count (observed while it is
+    materialised) is under the broadcast bound, so the lapse rows are not
+    shuffled for this join.
     """
-    files = lapses.groupBy("source_file").agg(F.min("ingested_at").alias("_file_first"))
+    files = small_side(lapses.groupBy("source_file").agg(F.min("ingested_at").alias("_file_first")))
     keyed = lapses.join(files, "source_file")
     order = [F.col("_file_first"), F.col("source_file"), F.col("row_index")]
     return number_rows(keyed, order, "lapse_id", start).drop("_file_first")
