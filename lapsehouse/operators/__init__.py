@@ -1,0 +1 @@
+"""Reusable DataFrame operators the warehouse jobs are composed of."""
