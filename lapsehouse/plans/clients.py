@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lapsehouse.functions.money import MALFORMED, MISSING, VALID
 from lapsehouse.operators.dedup import (
@@ -116,12 +115,17 @@ def archived_rows(records: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def _other_runs_max_id(wh: Warehouse, table: str, id_col: str, run_id: str) -> int:
-    try:
-        existing = wh.read(table)
-    except AnalysisException:
-        return 0
-    return max_key(existing.filter(F.col("run_id") != run_id), id_col)
+#: Stored schema of the deduplication audit table (partitioned by run).
+AUDIT_TABLE_SCHEMA = (
+    "audit_id bigint, client_id string, name string, income decimal(14,2), province string, "
+    "action string, reason string, archived_at timestamp, run_id string"
+)
+
+
+def other_runs_max_audit_id(wh: Warehouse, run_id: str) -> int:
+    """Highest audit id written by runs other than ``run_id`` (0 when none)."""
+    existing = wh.read_or_empty("duplicates_audit", AUDIT_TABLE_SCHEMA)
+    return max_key(existing.filter(F.col("run_id") != run_id), "audit_id")
 
 
 def archive_duplicate_clients(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
@@ -131,7 +135,7 @@ def archive_duplicate_clients(spark: SparkSession, tables_dir: str, run: Run = S
     same run replaces its own rows.
     """
     wh = Warehouse.for_inputs(spark, tables_dir)
-    start = _other_runs_max_id(wh, "duplicates_audit", "audit_id", run.run_id)
+    start = other_runs_max_audit_id(wh, run.run_id)
     audit = archived_rows(read_table(spark, tables_dir, "client_records"), run)
     numbered = number_rows(audit, [F.col("client_id")] + [F.col(c) for c in ARRIVAL], "audit_id", start)
     cols = ["audit_id", "client_id", "name", "income", "province", "action", "reason", "archived_at"]

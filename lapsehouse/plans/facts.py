@@ -20,7 +20,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lapsehouse.functions.calendar import date_key, in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
@@ -296,6 +295,13 @@ def policy_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- incremental load ---------------------------------------------------------
 #: Files first delivered before this instant were loaded by earlier runs.
 INCREMENTAL_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
+#: Loaded delivery files, partitioned by the run that loaded them.
+REGISTRY_SCHEMA = "source_file string, rows bigint, run_id string"
+#: Facts appended by the incremental load, partitioned by delivery file.
+INCREMENTAL_FACT_SCHEMA = (
+    "lapse_id bigint, policy_id string, premium_amount decimal(14,2), lapse_status string, "
+    "loaded_at timestamp, lapse_date_key int, client_key bigint, product_key bigint, source_file string"
+)
 
 
 def _file_stats(lapses: DataFrame, cutoff: datetime) -> list:
@@ -318,7 +324,7 @@ def append_new_lapse_files(
     """Append facts for lapse files not loaded before, resumable after a stop.
 
     Files first delivered before ``cutoff``, and files recorded by another
-    run in ``lapse_file_registry``, count as loaded. The remaining files
+    run in ``loaded_lapse_files``, count as loaded. The remaining files
     are loaded in arrival order, in batches of whole files. Each batch
     overwrites the fact partitions of its own files and then records the
     files, so a stop between the two steps leads to a rewrite, never a
@@ -328,12 +334,11 @@ def append_new_lapse_files(
     wh = Warehouse.for_inputs(spark, tables_dir)
     lapses = read_table(spark, tables_dir, "lapse_records")
     stats = _file_stats(lapses, cutoff)
-    try:
-        registry = wh.read("lapse_file_registry")
-        done_other = {r[0] for r in registry.filter(F.col("run_id") != run.run_id).select("source_file").collect()}
-        done_here = {r[0] for r in registry.filter(F.col("run_id") == run.run_id).select("source_file").collect()}
-    except AnalysisException:
-        done_other, done_here = set(), set()
+    registry = wh.read_or_empty("loaded_lapse_files", REGISTRY_SCHEMA)
+    # One row per loaded delivery file: file metadata, not data.
+    loaded = registry.select("source_file", (F.col("run_id") == run.run_id).alias("mine")).collect()
+    done_other = {r["source_file"] for r in loaded if not r["mine"]}
+    done_here = {r["source_file"] for r in loaded if r["mine"]}
     offsets, running = {}, 0
     for r in stats:
         offsets[r["source_file"]] = running
@@ -368,14 +373,13 @@ def append_new_lapse_files(
             .parquet(wh.path("fct_lapses_incremental"))
         )
         done = spark.createDataFrame(
-            [(r["source_file"], int(r["rows"])) for r in files], "source_file string, rows bigint"
-        ).withColumn("run_id", F.lit(run.run_id))
-        done.write.mode("append").parquet(wh.path("lapse_file_registry"))
-    registry = wh.read("lapse_file_registry") if (batches or done_here) else None
-    if registry is None:
-        return spark.createDataFrame([], "source_file string, rows bigint, facts bigint")
+            [(r["source_file"], int(r["rows"]), run.run_id) for r in files], REGISTRY_SCHEMA
+        )
+        done.write.mode("append").partitionBy("run_id").parquet(wh.path("loaded_lapse_files"))
+    registry = wh.read_or_empty("loaded_lapse_files", REGISTRY_SCHEMA)
+    stored = wh.read_or_empty("fct_lapses_incremental", INCREMENTAL_FACT_SCHEMA, "source_file")
     mine = registry.filter(F.col("run_id") == run.run_id).groupBy("source_file").agg(F.max("rows").alias("rows"))
-    facts = wh.read("fct_lapses_incremental").groupBy("source_file").agg(F.count(F.lit(1)).alias("facts"))
+    facts = stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("facts"))
     return mine.join(facts, "source_file", "left").select(
         "source_file", "rows", F.coalesce(F.col("facts"), F.lit(0)).cast("long").alias("facts")
     )

@@ -13,12 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lapsehouse.operators.numbering import number_rows
 from lapsehouse.operators.quality import INVALID_DATES, ORPHAN_CLIENTS, ORPHAN_PRODUCTS, checks_from_counts
 from lapsehouse.plans.calendar import calendar_days
-from lapsehouse.plans.clients import ARRIVAL, archived_rows, upsert_clients
+from lapsehouse.plans.clients import ARRIVAL, archived_rows, other_runs_max_audit_id, upsert_clients
 from lapsehouse.plans.facts import fact_rows, resolve_lapses, star_join, with_lapse_ids
 from lapsehouse.plans.products import upsert_products
 from lapsehouse.plans.quality import client_checks, log_rows, with_check_order
@@ -29,18 +28,16 @@ from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
 
 
-def _max_of(df: DataFrame | None, col: str) -> int:
-    if df is None:
-        return 0
-    value = df.agg(F.max(col)).first()[0]
-    return int(value) if value is not None else 0
+#: Stored schema of the warehouse check log (partitioned by run).
+LOG_TABLE_SCHEMA = (
+    "check_id bigint, check_name string, check_timestamp timestamp, status string, "
+    "rows_affected bigint, description string, run_id string"
+)
 
 
-def _read_or_none(wh: Warehouse, table: str) -> DataFrame | None:
-    try:
-        return wh.read(table)
-    except AnalysisException:
-        return None
+def _max_of(df: DataFrame, col: str) -> int:
+    value = df.agg(F.max(col)).first()[0]
+    return int(value) if value is not None else 0
 
 
 def fact_checks(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -88,10 +85,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED
 
     # Deduplication audit of this run, ids after other runs' ids.
     audit_cols = ["audit_id", "client_id", "name", "income", "province", "action", "reason", "archived_at"]
-    existing_audit = _read_or_none(wh, "duplicates_audit")
-    audit_start = _max_of(
-        existing_audit.filter(F.col("run_id") != run.run_id) if existing_audit is not None else None, "audit_id"
-    )
+    audit_start = other_runs_max_audit_id(wh, run.run_id)
     audit = number_rows(
         archived_rows(stg_clients, run), [F.col("client_id")] + [F.col(c) for c in ARRIVAL], "audit_id", audit_start
     )
@@ -103,10 +97,10 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED
     # Checks and their log.
     checks = with_check_order(client_checks(clients).unionByName(fact_checks(facts, calendar)))
     history = read_table(spark, tables_dir, "check_log")
-    logged = _read_or_none(wh, "check_log")
+    logged = wh.read_or_empty("check_log", LOG_TABLE_SCHEMA)
     first_id = max(
         _max_of(history.filter(F.col("run_id") != run.run_id), "check_id"),
-        _max_of(logged.filter(F.col("run_id") != run.run_id) if logged is not None else None, "check_id"),
+        _max_of(logged.filter(F.col("run_id") != run.run_id), "check_id"),
     ) + 1
     log = wh.replace_run(log_rows(checks, run, first_id).drop("run_id"), "check_log", run.run_id)
 

@@ -100,6 +100,16 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def read_or_empty(self, table: str, schema: str, partition_by: str = "run_id") -> DataFrame:
+        """Read a run-partitioned table, creating it empty first if it does not exist.
+
+        Appending zero rows creates the folder and adds no files, so the
+        table reads as empty instead of failing on a missing path.
+        """
+        path = self.path(table)
+        self.spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_by).parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
     def read_version(self, table: str, version: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(table)}/version={version}")
 

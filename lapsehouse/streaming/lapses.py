@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from lapsehouse.functions.calendar import in_calendar
 from lapsehouse.functions.text import normalize_code
@@ -81,11 +80,11 @@ def start_lapse_facts(
     batches_path = output.rstrip("/") + "_batches"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = spark.read.parquet(batches_path).filter(F.col("batch_id") < batch_id)
-            start = done.agg(F.sum("rows")).first()[0] or 0
-        except AnalysisException:
-            start = 0
+        spark.createDataFrame([], "rows bigint, batch_id bigint").write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(batches_path)
+        done = spark.read.schema("rows bigint, batch_id bigint").parquet(batches_path)
+        start = done.filter(F.col("batch_id") < batch_id).agg(F.sum("rows")).first()[0] or 0
         numbered = with_lapse_ids(batch, int(start))
         facts = resolve_lapses(numbered, clients, products).select(
             "lapse_id", "policy_id", "premium_amount", "lapse_status",
