@@ -50,6 +50,15 @@ def duplicated_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(duplicate_keys(df, keys).select(*keys), list(keys), "left_semi")
 
 
+def exclude_rows(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``other`` (an anti join).
+
+    Unlike SQL ``NOT IN``, a NULL key in ``other`` does not empty the result;
+    keys should be a non-NULL row identity.
+    """
+    return df.join(other.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def distinct_with_copies(df: DataFrame, cols: Sequence[str], name: str = "copies") -> DataFrame:
     """Distinct rows over ``cols`` with how many times each occurs."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
