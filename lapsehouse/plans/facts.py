@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from lapsehouse.functions.calendar import date_key, in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
 from lapsehouse.operators.joins import broadcast_if_small, small_side
-from lapsehouse.operators.materialize import materialize
 from lapsehouse.operators.numbering import number_rows
 from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import upsert_clients
 from lapsehouse.plans.products import upsert_products
+from lapsehouse.plans.staging import product_rows
 from lapsehouse.runs import SCHEDULED_RUN, Run
 from lapsehouse.schemas import FACT_LAPSES
 from lapsehouse.sources.tables import read_table
@@ -46,21 +46,36 @@ LATE_AFTER_DAYS = 90
 
 # -- dimensions the facts resolve against -----------------------------------
 def current_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The client dimension after this run's upsert, materialised once.
+    """The client dimension after this run's upsert.
 
-    Every join and check of a job then reads it instead of recomputing
-    deduplication, keys and medians.
+    Its expensive parts (deduplicated and keyed rows, medians) are already
+    materialised by the upsert, so reading it again costs a scan and a
+    small join.
     """
-    return materialize(
-        upsert_clients(read_table(spark, tables_dir, "client_dim_state"), read_table(spark, tables_dir, "client_records"))
-    )
+    return upsert_clients(read_table(spark, tables_dir, "client_dim_state"), read_table(spark, tables_dir, "client_records"))
 
 
 def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product dimension after this run's upsert, materialised once."""
-    return materialize(
-        upsert_products(read_table(spark, tables_dir, "product_dim_state"), read_table(spark, tables_dir, "product_lines"))
-    )
+    """The product dimension after this run's upsert."""
+    return upsert_products(read_table(spark, tables_dir, "product_dim_state"), read_table(spark, tables_dir, "product_lines"))
+
+
+def current_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client ids of the dimension after this run's upsert: stored ids and fed ids.
+
+    Resolving whether a lapse has a client needs no keys or incomes, so
+    this skips deduplication, key assignment and imputation.
+    """
+    stored = read_table(spark, tables_dir, "client_dim_state").select("client_id")
+    fed = read_table(spark, tables_dir, "client_records").select("client_id")
+    return stored.unionByName(fed).distinct()
+
+
+def current_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product codes of the dimension after this run's upsert: stored and exported codes."""
+    stored = read_table(spark, tables_dir, "product_dim_state").select("product_code")
+    exported = product_rows(read_table(spark, tables_dir, "product_lines")).select("product_code")
+    return stored.unionByName(exported).distinct()
 
 
 def current_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -241,7 +256,7 @@ def lapse_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unresolved client references in lapse deliveries, with lapses and premium per id."""
     lapses = read_table(spark, tables_dir, "lapse_records")
-    known = current_clients(spark, tables_dir).select(F.col("client_id").alias("_cid"))
+    known = current_client_ids(spark, tables_dir).select(F.col("client_id").alias("_cid"))
     orphans = lapses.join(known, lapses["client_id"] == known["_cid"], "left_anti")
     return orphans.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("lapses"),
@@ -255,7 +270,7 @@ def orphan_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lapses = read_table(spark, tables_dir, "lapse_records").withColumn(
         "_code", normalize_code(F.col("product_code"))
     )
-    known = broadcast_if_small(current_products(spark, tables_dir).select(F.col("product_code").alias("_known")))
+    known = small_side(current_product_codes(spark, tables_dir).select(F.col("product_code").alias("_known")))
     orphans = lapses.join(known, lapses["_code"] == known["_known"], "left_anti")
     return orphans.groupBy(F.col("_code").alias("product_code")).agg(
         F.count(F.lit(1)).alias("lapses"), F.count_distinct("product_code").alias("raw_forms")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsehouse.functions.calendar import in_calendar, utc_month
 from lapsehouse.functions.text import normalize_code
 from lapsehouse.operators.dedup import duplicate_keys, latest_by_key
-from lapsehouse.operators.joins import broadcast_if_small
+from lapsehouse.operators.joins import small_side
 from lapsehouse.operators.quality import (
     DUPLICATE_CLIENTS,
     INVALID_DATES,
@@ -26,7 +26,7 @@ from lapsehouse.operators.quality import (
     check_count,
     checks_from_counts,
 )
-from lapsehouse.plans.facts import current_clients, current_dimensions, current_products, resolve_lapses
+from lapsehouse.plans.facts import current_client_ids, current_dimensions, current_product_codes, resolve_lapses
 from lapsehouse.runs import SCHEDULED_RUN, Run
 from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
@@ -117,14 +117,14 @@ def check_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_orphan_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check facts for lapses that reference no known client."""
     lapses = read_table(spark, tables_dir, "lapse_records").select("client_id")
-    known = current_clients(spark, tables_dir).select(F.col("client_id").alias("_cid"))
+    known = current_client_ids(spark, tables_dir).select(F.col("client_id").alias("_cid"))
     return check_count(ORPHAN_CLIENTS, lapses.join(known, lapses["client_id"] == known["_cid"], "left_anti"))
 
 
 def check_orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check facts for lapses that reference no known product."""
     lapses = read_table(spark, tables_dir, "lapse_records").select(normalize_code(F.col("product_code")).alias("_code"))
-    known = broadcast_if_small(current_products(spark, tables_dir).select(F.col("product_code").alias("_known")))
+    known = small_side(current_product_codes(spark, tables_dir).select(F.col("product_code").alias("_known")))
     return check_count(ORPHAN_PRODUCTS, lapses.join(known, lapses["_code"] == known["_known"], "left_anti"))
 
 
