@@ -204,6 +204,20 @@ def star_join(facts: DataFrame, dates: DataFrame, clients: DataFrame, products:
 
 
 # -- delivery quality ---------------------------------------------------------
+def with_membership(lapses: DataFrame, client_ids: DataFrame, product_codes: DataFrame) -> DataFrame:
+    """Lapse rows with ``client_key`` and ``product_key`` standing in as match markers.
+
+    Only whether a client id or normalised product code exists is needed
+    here, so the rows are joined to the sets of known ids and codes (the
+    codes as a size-checked broadcast) instead of to the full dimensions.
+    """
+    ids = client_ids.select(F.col("client_id").alias("_cid"), F.lit(1).cast("long").alias("client_key"))
+    codes = small_side(product_codes.select(F.col("product_code").alias("_pc"), F.lit(1).cast("long").alias("product_key")))
+    out = lapses.join(ids, lapses["client_id"] == F.col("_cid"), "left").drop("_cid")
+    out = out.withColumn("_code", normalize_code(F.col("product_code")))
+    return out.join(codes, F.col("_code") == F.col("_pc"), "left").drop("_code", "_pc")
+
+
 def issue_flags(resolved: DataFrame) -> DataFrame:
     """Boolean issue columns of resolved lapse rows."""
     return resolved.select(
@@ -226,10 +240,8 @@ def validate_lapse_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.first(c).alias(c) for c in lapses.columns if c not in ("source_file", "row_index")],
         F.count(F.lit(1)).alias("_copies"),
     )
-    clients, products = current_dimensions(spark, tables_dir)
-    flagged = issue_flags(resolve_lapses(rows, clients, products)).withColumn(
-        "repeated", F.col("_copies") > 1
-    )
+    known = with_membership(rows, current_client_ids(spark, tables_dir), current_product_codes(spark, tables_dir))
+    flagged = issue_flags(known).withColumn("repeated", F.col("_copies") > 1)
     issues = F.array(*[F.when(F.col(c), F.lit(c)) for c in ISSUE_CODES])
     out = flagged.select(
         "source_file", "row_index", F.filter(issues, lambda x: x.isNotNull()).alias("issues")
@@ -241,8 +253,8 @@ def lapse_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery file: rows, unresolved clients and products, invalid dates, repeated rows."""
     lapses = read_table(spark, tables_dir, "lapse_records")
     distinct = lapses.groupBy(*lapses.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    clients, products = current_dimensions(spark, tables_dir)
-    flagged = issue_flags(resolve_lapses(distinct, clients, products))
+    known = with_membership(distinct, current_client_ids(spark, tables_dir), current_product_codes(spark, tables_dir))
+    flagged = issue_flags(known)
     n = F.col("_copies")
     return flagged.groupBy("source_file").agg(
         F.sum(n).alias("rows"),

@@ -26,7 +26,7 @@ from lapsehouse.operators.quality import (
     check_count,
     checks_from_counts,
 )
-from lapsehouse.plans.facts import current_client_ids, current_dimensions, current_product_codes, resolve_lapses
+from lapsehouse.plans.facts import current_client_ids, current_clients, current_product_codes, with_membership
 from lapsehouse.runs import SCHEDULED_RUN, Run
 from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
@@ -68,10 +68,10 @@ def run_checks(clients: DataFrame, resolved_lapses: DataFrame) -> DataFrame:
 
 
 def _this_run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clients, products = current_dimensions(spark, tables_dir)
+    clients = current_clients(spark, tables_dir)
     lapses = read_table(spark, tables_dir, "lapse_records").select("client_id", "product_code", "lapse_date")
-    resolved = resolve_lapses(lapses, clients.select("client_id", "client_key", "name", "income", "province", "income_imputed"), products)
-    return run_checks(clients, resolved)
+    known = with_membership(lapses, current_client_ids(spark, tables_dir), current_product_codes(spark, tables_dir))
+    return run_checks(clients, known)
 
 
 def log_rows(checks: DataFrame, run: Run, first_id: int) -> DataFrame:
