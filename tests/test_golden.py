@@ -67,3 +67,14 @@ def test_product_code_variants_collapse(spark):
     assert dim["PROD_1"]["product_name"] == "New" and dim["PROD_1"]["is_active"]
     assert dim["PROD_2"]["is_active"] is False
     assert df.filter(F.col("line_no") == 1).count() == 1
+
+
+def test_calendar_extension_keeps_existing_days(spark):
+    from datetime import date
+
+    from lapsehouse.plans.calendar import calendar_days, extend_calendar
+
+    current = calendar_days(spark, date(2024, 1, 1), date(2024, 1, 31))
+    extended = extend_calendar(current, date(2024, 1, 15), date(2024, 2, 29))
+    assert extended.count() == 60
+    assert extended.select("date_key").distinct().count() == 60

@@ -147,3 +147,24 @@ def test_check_on_empty_input_passes_with_one_row(spark):
     assert [tuple(r) for r in rows] == [
         ("Null incomes post-imputation", "PASS", 0, "All client incomes populated")
     ]
+
+
+def test_exclude_rows_and_insert_missing(spark):
+    from lapsehouse.operators.dedup import exclude_rows
+    from lapsehouse.operators.merge import insert_missing
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    other = spark.createDataFrame([("b",), (None,)], "k string")
+    assert sorted(r["k"] for r in exclude_rows(df, other, ["k"]).collect()) == ["a", "c"]
+    incoming = spark.createDataFrame([("a", 9), ("d", 4)], "k string, v int")
+    merged = {r["k"]: r["v"] for r in insert_missing(df, incoming, ["k"]).collect()}
+    assert merged == {"a": 1, "b": 2, "c": 3, "d": 4}
+
+
+def test_lapse_checks_on_no_facts_pass(spark):
+    from lapsehouse.plans.quality import lapse_checks
+
+    empty = spark.createDataFrame([], "client_key bigint, product_key bigint, lapse_date date")
+    rows = sorted(tuple(r) for r in lapse_checks(empty).collect())
+    assert [r[1] for r in rows] == ["PASS", "PASS", "PASS"]
+    assert all(r[2] == 0 for r in rows)

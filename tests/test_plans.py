@@ -153,3 +153,30 @@ def test_refresh_is_repeatable(spark, tables):
     assert first["quality_checks"] == 5 and first["dim_date"] == 1096
     assert spark.table("analytical_lapses").count() == first["analytical_lapses"]
     assert spark.table("quality_summary").count() == 5
+
+
+def test_summary_and_latest_checks_follow_the_retried_run(spark, tmp_path):
+    from datetime import datetime
+
+    from lapsehouse.operators.quality import RUN_CHECKS
+    from lapsehouse.schemas import CHECK_LOG
+
+    # Two made-up runs; the second was retried: a partial first attempt, then all five checks.
+    rows, check_id = [], 0
+    for run, ts, checks in (
+        ("run-a", datetime(2026, 1, 1, 6), RUN_CHECKS),
+        ("run-b", datetime(2026, 2, 1, 6), RUN_CHECKS[:2]),
+        ("run-b", datetime(2026, 2, 1, 7), RUN_CHECKS),
+    ):
+        for c in checks:
+            check_id += 1
+            rows.append((check_id, run, c.name, ts, "PASS", 0, c.pass_text))
+    spark.createDataFrame(rows, CHECK_LOG).write.parquet(str(tmp_path / "check_log.parquet"))
+    summary = quality.quality_summary(spark, str(tmp_path)).collect()
+    assert len(summary) == 5 and all(r["check_timestamp"] == datetime(2026, 2, 1, 7) for r in summary)
+    assert [r["check_name"] for r in summary] == [c.name for c in reversed(RUN_CHECKS)]
+    latest = {r["check_name"]: r["run_id"] for r in quality.latest_run_checks(spark, str(tmp_path)).collect()}
+    assert latest == {c.name: "run-b" for c in RUN_CHECKS}
+    trend = quality.check_history_trend(spark, str(tmp_path)).filter(F.col("check_name") == RUN_CHECKS[0].name)
+    feb = trend.filter(F.month("month") == 2).first()
+    assert (feb["entries"], feb["runs"], feb["failures"]) == (2, 1, 0)
