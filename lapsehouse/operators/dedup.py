@@ -64,19 +64,41 @@ def distinct_with_copies(df: DataFrame, cols: Sequence[str], name: str = "copies
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def losing_rows(
+#: Copies of one row expanded by a single task; rows with more are cut into chunks first.
+COPY_CHUNK = 100_000
+
+
+def expand_copies(df: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Repeat each row ``count_col`` times (the column is dropped).
+
+    Rows with at most ``chunk`` copies are expanded where they are. A row
+    with more copies is first cut into chunks of ``chunk`` copies, the
+    chunks are spread over tasks by a shuffle of those few rows, and each
+    task expands its own chunks, so a single row repeated a vast number of
+    times never lands in one task.
+    """
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col)
+    few = df.filter(n <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int"))))
+    many = df.filter(n > chunk)
+    chunks = many.withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("int"))))
+    chunks = chunks.withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    spread = chunks.repartition(F.col("_chunk"), F.xxhash64(*cols))
+    expanded = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
+    return few.select(*cols).unionByName(expanded.select(*cols))
+
+
+def losing_row_counts(
     df: DataFrame,
     keys: Sequence[str],
     order_cols: Sequence[str],
     row_id_cols: Sequence[str],
 ) -> DataFrame:
-    """Every row except one copy of the newest row of its key.
+    """Distinct rows with ``_lost``, how many of their copies lose to a newer row of their key.
 
-    Rows are first collapsed to distinct rows with a copy count (partial
-    aggregation), then compared with the newest row of their key. A distinct
-    row contributes all its copies, or all but one when it is the newest;
-    the copies are expanded again with ``explode``. The result plus the
-    newest rows equals the input, row for row.
+    A distinct row loses all its copies, or all but one when it is the
+    newest row of its key. Rows are collapsed with a partial aggregation
+    first, so repeated copies cost one row each in the shuffle.
     """
     keys, row_ids = list(keys), list(row_id_cols)
     distinct = distinct_with_copies(df, df.columns, "_copies")
@@ -88,9 +110,17 @@ def losing_rows(
     for c in row_ids:
         is_newest = is_newest & F.col(c).eqNullSafe(F.col(f"_newest_{c}"))
     lost = F.col("_copies") - F.when(is_newest, 1).otherwise(0)
-    return (
-        joined.withColumn("_lost", lost)
-        .filter(F.col("_lost") > 0)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_lost").cast("int"))))
-        .select(*df.columns)
-    )
+    return joined.withColumn("_lost", lost).filter(F.col("_lost") > 0).select(*df.columns, "_lost")
+
+
+def losing_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    row_id_cols: Sequence[str],
+) -> DataFrame:
+    """Every row except one copy of the newest row of its key.
+
+    The result plus the newest rows equals the input, row for row.
+    """
+    return expand_copies(losing_row_counts(df, keys, order_cols, row_id_cols), "_lost")

@@ -16,6 +16,7 @@ from lapsehouse.operators.dedup import (
     distinct_with_copies,
     duplicate_keys,
     latest_by_key,
+    losing_row_counts,
     losing_rows,
 )
 from lapsehouse.operators.impute import fill_values, impute_median
@@ -154,8 +155,8 @@ def dedup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies = distinct_with_copies(records, records.columns).agg(
         F.sum(F.col("copies") - 1).alias("exact_copies")
     )
-    archived = losing_rows(records, ["client_id"], list(ARRIVAL), ["source_file", "line_no"]).agg(
-        F.count(F.lit(1)).alias("archived_rows")
+    archived = losing_row_counts(records, ["client_id"], list(ARRIVAL), ["source_file", "line_no"]).agg(
+        F.coalesce(F.sum("_lost"), F.lit(0)).alias("archived_rows")
     )
     g = F.lit(0).alias("_g")
     out = ids.select(g, "*").join(copies.select(g, "*"), "_g").join(archived.select(g, "*"), "_g")

@@ -168,3 +168,13 @@ def test_lapse_checks_on_no_facts_pass(spark):
     rows = sorted(tuple(r) for r in lapse_checks(empty).collect())
     assert [r[1] for r in rows] == ["PASS", "PASS", "PASS"]
     assert all(r[2] == 0 for r in rows)
+
+
+def test_expand_copies_spreads_a_hot_row(spark):
+    from lapsehouse.operators.dedup import expand_copies
+
+    df = spark.createDataFrame([("hot", 2501), ("a", 3), ("b", 1)], "k string, n long")
+    out = expand_copies(df, "n", chunk=100)
+    counts = {r["k"]: r["c"] for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert counts == {"hot": 2501, "a": 3, "b": 1}
+    assert out.columns == ["k"]
