@@ -43,7 +43,14 @@ def number_rows(
     arbitrary but consistent order, which is harmless when tied rows are
     identical copies.
     """
-    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # The row's position in the input breaks ties last, so that even identical
+    # copies have distinct sort keys and a mass of them is split over partitions.
+    order = list(order_by) + [F.col("_input_pos")]
+    ordered = (
+        df.withColumn("_input_pos", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
     pid = F.spark_partition_id()
     tagged = ordered.withColumn("_pid", pid).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POSITION_BITS)
@@ -61,7 +68,7 @@ def number_rows(
         else F.lit(0).cast("long")
     )
     numbered = stored.withColumn(name, F.lit(start).cast("long") + offset + F.col("_pos") + 1)
-    return numbered.drop("_pid", "_pos")
+    return numbered.drop("_pid", "_pos", "_input_pos")
 
 
 def rank_within_groups(

@@ -178,3 +178,10 @@ def test_expand_copies_spreads_a_hot_row(spark):
     counts = {r["k"]: r["c"] for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert counts == {"hot": 2501, "a": 3, "b": 1}
     assert out.columns == ["k"]
+
+
+def test_number_rows_splits_a_mass_of_identical_copies(spark):
+    df = spark.createDataFrame([("same",)] * 4000 + [("other",)], "k string").repartition(4)
+    numbered = number_rows(df, [F.col("k")], "n")
+    assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 4002))
+    assert numbered.filter(F.col("k") == "other").first()["n"] == 1
