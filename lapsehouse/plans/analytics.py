@@ -217,3 +217,31 @@ def approx_top_lapsing_clients(spark: SparkSession, tables_dir: str, share: floa
     total = per_client.agg(F.sum("approx_lapses").alias("_n")).withColumn("_g", F.lit(0))
     joined = per_client.withColumn("_g", F.lit(0)).join(F.broadcast(total), "_g")
     return joined.filter(F.col("approx_lapses") >= F.lit(share) * F.col("_n")).select("client_id", "approx_lapses")
+
+
+def reinstatement_rates(rows: DataFrame) -> DataFrame:
+    """Per product and month of a policy's first lapse: lapsed policies and how many came back.
+
+    A policy lapses on its first view row whose status, trimmed, is 'lapsed'
+    ignoring case; it is reinstated when a later day of the same policy and
+    product has status 'reinstated'. Each policy and product is one
+    aggregate row (combined map-side), so no policy's history is gathered in
+    one place.
+    """
+    status = F.lower(F.trim(F.col("lapse_status")))
+    per_policy = rows.filter(F.col("policy_id").isNotNull()).groupBy("policy_id", "product_code").agg(
+        F.min(F.when(status == "lapsed", F.col("full_date"))).alias("_first_lapse"),
+        F.max(F.when(status == "reinstated", F.col("full_date"))).alias("_last_reinstated"),
+    ).filter(F.col("_first_lapse").isNotNull())
+    came_back = F.coalesce(F.col("_last_reinstated") > F.col("_first_lapse"), F.lit(False))
+    agg = per_policy.groupBy(
+        F.year("_first_lapse").cast("short").alias("year"),
+        F.month("_first_lapse").cast("short").alias("month_number"),
+        "product_code",
+    ).agg(F.count(F.lit(1)).alias("lapsed_policies"), F.count_if(came_back).alias("reinstated_policies"))
+    return agg.withColumn("reinstatement_rate", F.col("reinstated_policies") / F.col("lapsed_policies"))
+
+
+def lapse_reinstatement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of lapsed policies later reinstated, per product and month of first lapse."""
+    return reinstatement_rates(analytical_rows(spark, tables_dir))

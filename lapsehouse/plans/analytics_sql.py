@@ -90,3 +90,16 @@ DAILY_LAPSE_CALENDAR = _VIEW + """
 SELECT d.date_key, d.full_date, d.is_weekend, coalesce(p.lapses, 0) AS lapses, p.premium_total
 FROM dim_date d LEFT JOIN per_day p ON d.full_date = p.full_date
 """
+
+LAPSE_REINSTATEMENT_RATES = _VIEW + """
+, per_policy AS (
+    SELECT policy_id, product_code,
+           min(full_date) FILTER (WHERE lower(trim(lapse_status)) = 'lapsed') AS first_lapse,
+           max(full_date) FILTER (WHERE lower(trim(lapse_status)) = 'reinstated') AS last_reinstated
+    FROM analytical WHERE policy_id IS NOT NULL GROUP BY policy_id, product_code)
+SELECT CAST(year(first_lapse) AS SMALLINT) AS year, CAST(month(first_lapse) AS SMALLINT) AS month_number,
+       product_code, count(*) AS lapsed_policies,
+       count(*) FILTER (WHERE coalesce(last_reinstated > first_lapse, false)) AS reinstated_policies,
+       count(*) FILTER (WHERE coalesce(last_reinstated > first_lapse, false)) / count(*) AS reinstatement_rate
+FROM per_policy WHERE first_lapse IS NOT NULL GROUP BY 1, 2, 3
+"""

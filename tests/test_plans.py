@@ -180,3 +180,31 @@ def test_summary_and_latest_checks_follow_the_retried_run(spark, tmp_path):
     trend = quality.check_history_trend(spark, str(tmp_path)).filter(F.col("check_name") == RUN_CHECKS[0].name)
     feb = trend.filter(F.month("month") == 2).first()
     assert (feb["entries"], feb["runs"], feb["failures"]) == (2, 1, 0)
+
+
+def test_reinstatement_rates_match_brute_force(spark):
+    from datetime import date
+
+    # Made-up view rows: policy, product, day, status.
+    rows = [
+        ("P1", "A", date(2025, 1, 5), "Lapsed"), ("P1", "A", date(2025, 2, 1), "Reinstated"),
+        ("P2", "A", date(2025, 1, 9), " lapsed "), ("P2", "A", date(2025, 1, 9), "Reinstated"),
+        ("P3", "A", date(2025, 1, 20), "LAPSED"), ("P3", "A", date(2025, 1, 2), "Reinstated"),
+        ("P4", "B", date(2025, 3, 1), "Pending"), ("P5", "B", date(2025, 3, 3), "Lapsed"),
+        ("P5", "B", date(2025, 3, 1), "Lapsed"), (None, "B", date(2025, 3, 3), "Lapsed"),
+    ]
+    df = spark.createDataFrame(rows, "policy_id string, product_code string, full_date date, lapse_status string")
+    got = {(r["year"], r["month_number"], r["product_code"]): (r["lapsed_policies"], r["reinstated_policies"])
+           for r in analytics.reinstatement_rates(df).collect()}
+    expected = {}
+    for policy, product in {(p, c) for p, c, _, _ in rows if p is not None}:
+        mine = [(d, s.strip().lower()) for p, c, d, s in rows if (p, c) == (policy, product)]
+        lapses = [d for d, s in mine if s == "lapsed"]
+        if not lapses:
+            continue
+        first = min(lapses)
+        back = any(s == "reinstated" and d > first for d, s in mine)
+        key = (first.year, first.month, product)
+        n, r = expected.get(key, (0, 0))
+        expected[key] = (n + 1, r + int(back))
+    assert got == expected
