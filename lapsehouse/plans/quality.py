@@ -32,6 +32,11 @@ from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
 
 QUALITY_SUMMARY_SIZE = 5
+#: Stored schema of the warehouse check log (partitioned by run).
+LOG_TABLE_SCHEMA = (
+    "check_id bigint, check_name string, check_timestamp timestamp, status string, "
+    "rows_affected bigint, description string, run_id string"
+)
 
 
 # -- the checks ---------------------------------------------------------
@@ -91,8 +96,10 @@ def quality_checks(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RU
     """The five check results of this run, recorded in the warehouse check log."""
     checks = _this_run_checks(spark, tables_dir)
     wh = Warehouse.for_inputs(spark, tables_dir)
-    log = read_table(spark, tables_dir, "check_log")
-    first = _max_id(log.filter(F.col("run_id") != run.run_id)) + 1
+    # Ids follow every id of other runs, in the delivered history and in the warehouse log.
+    history = read_table(spark, tables_dir, "check_log").select("check_id", "run_id")
+    logged = wh.read_or_empty("check_log", LOG_TABLE_SCHEMA).select("check_id", "run_id")
+    first = _max_id(history.unionByName(logged).filter(F.col("run_id") != run.run_id)) + 1
     written = wh.replace_run(log_rows(checks, run, first).drop("run_id"), "check_log", run.run_id)
     return written.orderBy("check_id").select("check_name", "status", "rows_affected", "description")
 

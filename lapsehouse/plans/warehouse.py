@@ -20,7 +20,7 @@ from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import ARRIVAL, archived_rows, other_runs_max_audit_id, upsert_clients
 from lapsehouse.plans.facts import fact_rows, resolve_lapses, star_join, with_lapse_ids
 from lapsehouse.plans.products import upsert_products
-from lapsehouse.plans.quality import client_checks, log_rows, with_check_order
+from lapsehouse.plans.quality import LOG_TABLE_SCHEMA, client_checks, log_rows, with_check_order
 from lapsehouse.plans.staging import PRODUCT_FIELDS, split_product_lines
 from lapsehouse.runs import SCHEDULED_RUN, Run
 from lapsehouse.schemas import CHECK_LOG
@@ -28,13 +28,6 @@ from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
 
 
-#: Stored schema of the warehouse check log (partitioned by run).
-LOG_TABLE_SCHEMA = (
-    "check_id bigint, check_name string, check_timestamp timestamp, status string, "
-    "rows_affected bigint, description string, run_id string"
-)
-
-
 def _max_of(df: DataFrame, col: str) -> int:
     value = df.agg(F.max(col)).first()[0]
     return int(value) if value is not None else 0
