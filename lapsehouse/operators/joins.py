@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,31 +32,13 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(stored) if seen["rows"] <= max_rows else stored
 
 
-def lookup_key(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: Column,
-    dim_key: str,
-    value_cols: Sequence[str],
-    small: bool = False,
-) -> DataFrame:
-    """Left join: attach ``value_cols`` of the dimension row whose ``dim_key`` equals ``fact_key``.
+def orphan_rows(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, small: bool = False) -> DataFrame:
+    """Facts whose key matches no dimension row (a left anti join); a NULL key is an orphan.
 
-    Facts without a match (a NULL key included) keep every row with NULL
-    values. ``small`` marks a dimension already checked to be broadcastable;
-    otherwise the join shuffles on the key and a hot key is split by the
-    adaptive skew-join handling.
+    ``small`` broadcasts the dimension's keys after a size check; otherwise
+    the join shuffles on the key and adaptive execution splits a hot key.
     """
-    side = dim.select(F.col(dim_key).alias("_lookup_key"), *value_cols)
-    if small:
-        side = F.broadcast(side)
-    joined = facts.withColumn("_fact_key", fact_key).join(
-        side, F.col("_fact_key") == F.col("_lookup_key"), "left"
-    )
-    return joined.drop("_fact_key", "_lookup_key")
-
-
-def orphan_rows(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
-    """Facts whose key matches no dimension row; a NULL key is an orphan."""
     keys = dim.select(F.col(dim_key).alias("_dim_key"))
-    return facts.join(keys, facts[fact_key] == keys["_dim_key"], "left_anti")
+    if small:
+        keys = small_side(keys)
+    return facts.join(keys, fact_key == F.col("_dim_key"), "left_anti")

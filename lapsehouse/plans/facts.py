@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 
 from lapsehouse.functions.calendar import date_key, in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
-from lapsehouse.operators.joins import broadcast_if_small, small_side
+from lapsehouse.operators.joins import broadcast_if_small, orphan_rows, small_side
 from lapsehouse.operators.numbering import number_rows
 from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import upsert_clients
 from lapsehouse.plans.products import upsert_products
 from lapsehouse.plans.staging import product_rows
 from lapsehouse.runs import SCHEDULED_RUN, Run
-from lapsehouse.schemas import FACT_LAPSES
 from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
 
@@ -268,8 +267,7 @@ def lapse_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unresolved client references in lapse deliveries, with lapses and premium per id."""
     lapses = read_table(spark, tables_dir, "lapse_records")
-    known = current_client_ids(spark, tables_dir).select(F.col("client_id").alias("_cid"))
-    orphans = lapses.join(known, lapses["client_id"] == known["_cid"], "left_anti")
+    orphans = orphan_rows(lapses, current_client_ids(spark, tables_dir), F.col("client_id"), "client_id")
     return orphans.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("lapses"),
         F.sum("premium_amount").alias("premium_total"),
@@ -282,8 +280,7 @@ def orphan_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lapses = read_table(spark, tables_dir, "lapse_records").withColumn(
         "_code", normalize_code(F.col("product_code"))
     )
-    known = small_side(current_product_codes(spark, tables_dir).select(F.col("product_code").alias("_known")))
-    orphans = lapses.join(known, lapses["_code"] == known["_known"], "left_anti")
+    orphans = orphan_rows(lapses, current_product_codes(spark, tables_dir), F.col("_code"), "product_code", small=True)
     return orphans.groupBy(F.col("_code").alias("product_code")).agg(
         F.count(F.lit(1)).alias("lapses"), F.count_distinct("product_code").alias("raw_forms")
     )

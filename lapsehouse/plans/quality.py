@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsehouse.functions.calendar import in_calendar, utc_month
 from lapsehouse.functions.text import normalize_code
 from lapsehouse.operators.dedup import duplicate_keys, latest_by_key
-from lapsehouse.operators.joins import small_side
+from lapsehouse.operators.joins import orphan_rows
 from lapsehouse.operators.quality import (
     DUPLICATE_CLIENTS,
     INVALID_DATES,
@@ -124,15 +124,16 @@ def check_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_orphan_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check facts for lapses that reference no known client."""
     lapses = read_table(spark, tables_dir, "lapse_records").select("client_id")
-    known = current_client_ids(spark, tables_dir).select(F.col("client_id").alias("_cid"))
-    return check_count(ORPHAN_CLIENTS, lapses.join(known, lapses["client_id"] == known["_cid"], "left_anti"))
+    orphans = orphan_rows(lapses, current_client_ids(spark, tables_dir), F.col("client_id"), "client_id")
+    return check_count(ORPHAN_CLIENTS, orphans)
 
 
 def check_orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check facts for lapses that reference no known product."""
-    lapses = read_table(spark, tables_dir, "lapse_records").select(normalize_code(F.col("product_code")).alias("_code"))
-    known = small_side(current_product_codes(spark, tables_dir).select(F.col("product_code").alias("_known")))
-    return check_count(ORPHAN_PRODUCTS, lapses.join(known, lapses["_code"] == known["_known"], "left_anti"))
+    lapses = read_table(spark, tables_dir, "lapse_records").select("product_code")
+    codes = current_product_codes(spark, tables_dir)
+    orphans = orphan_rows(lapses, codes, normalize_code(F.col("product_code")), "product_code", small=True)
+    return check_count(ORPHAN_PRODUCTS, orphans)
 
 
 def check_invalid_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

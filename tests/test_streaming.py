@@ -3,7 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from lapsehouse.schemas import CLIENT_DIM, CLIENT_RECORDS, LAPSE_RECORDS, PRODUCT_DIM
 from lapsehouse.streaming import lapses as streams
