@@ -208,3 +208,30 @@ def test_reinstatement_rates_match_brute_force(spark):
         n, r = expected.get(key, (0, 0))
         expected[key] = (n + 1, r + int(back))
     assert got == expected
+
+
+def test_approx_province_median_rank_within_bound(spark, tables):
+    newest = clients.newest_parsed(read_table(spark, tables, "client_records")).filter(F.col("income_outcome") == "valid")
+    values = {}
+    for r in newest.select("province", "income_value").collect():
+        values.setdefault(r["province"], []).append(r["income_value"])
+    got = analytics.approx_province_income_median(spark, tables).collect()
+    assert {r["province"] for r in got} == set(values)
+    for r in got:
+        vals = sorted(values[r["province"]])
+        n = len(vals)
+        assert r["known_incomes"] == n
+        target = -(-n // 2)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r["approx_median"]]
+        assert any(abs(k - target) <= max(1, 0.01 * n) for k in ranks)
+
+
+def test_staged_rows_by_file_accounts_for_every_line(spark, tables):
+    per_file = staging.staged_rows_by_file(spark, tables)
+    products = per_file.filter(F.col("table_name") == "products").agg(
+        F.sum(F.col("rows_staged") + F.col("rows_rejected"))
+    ).first()[0]
+    lines = read_table(spark, tables, "product_lines").filter(F.col("line_no") != 1).count()
+    assert products == lines
+    lapses = per_file.filter(F.col("table_name") == "lapses").agg(F.sum("rows_staged")).first()[0]
+    assert lapses == read_table(spark, tables, "lapse_records").count()
