@@ -235,3 +235,14 @@ def test_staged_rows_by_file_accounts_for_every_line(spark, tables):
     assert products == lines
     lapses = per_file.filter(F.col("table_name") == "lapses").agg(F.sum("rows_staged")).first()[0]
     assert lapses == read_table(spark, tables, "lapse_records").count()
+
+
+def test_report_scan_reads_only_the_columns_it_needs(spark, tables):
+    plan = analytics.monthly_lapses_by_product(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    lapse_scans = [line for line in plan.splitlines() if "lapse_records.parquet" in line]
+    assert lapse_scans, plan
+    for line in lapse_scans:
+        schema = line[line.index("ReadSchema: ") :]
+        assert "client_id" in schema and "premium_amount" in schema
+        assert "ingested_at" not in schema and "source_file" not in schema and "policy_id" not in schema
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
