@@ -58,3 +58,9 @@ def test_parse_decimal_strict_and_lenient(spark):
     assert lenient == [Decimal("12.35"), None, None]
     with pytest.raises(Exception):
         parse_decimal(df, "v", strict=True).collect()
+
+
+def test_scan_delimited_lenient_drops_ragged_lines(spark, tmp_path):
+    (tmp_path / "mixed.txt").write_text("banner\na|b|c|d\nx|y|z\n1|2|3|4|5\n", encoding="utf-8")
+    df = scan_delimited(spark, str(tmp_path), ["c1", "c2", "c3", "c4"], strict=False)
+    assert [tuple(r)[:4] for r in df.collect()] == [("a", "b", "c", "d")]
