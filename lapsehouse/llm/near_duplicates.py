@@ -31,6 +31,8 @@ BANDS, ROWS = 42, 6
 _BINS = BANDS * ROWS
 #: Members of a star that one task compares with the centre.
 STAR_BLOCK = 1000
+#: Rows of the bitmap that sorts out most texts before they are shuffled, 64 bits each.
+BITMAP_ROWS = 1 << 20
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _PROBE_FROM = _rng.integers(0, _BINS, _BINS)
@@ -101,8 +103,24 @@ def shingle_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The rows of ``pairs(centre, member)`` whose full sets reach ``percent`` similarity.
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, text)`` of the documents in ``ids(id)``, without a shuffle of all texts.
+
+    A bitmap of hashed ids, of bounded size, is broadcast first. What passes it
+    by chance goes in the exact join after it.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * BITMAP_ROWS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    bitmap = (
+        ids.withColumn("place", place).groupBy(F.floor(F.col("place") / 64).alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").withColumn("place", place)
+    likely = texts.join(F.broadcast(bitmap), F.floor(F.col("place") / 64) == F.col("slot"))
+    return likely.where(F.col("bits").bitwiseAND(bit) != 0).select("id", "text").join(ids, "id", "left_semi")
+
+
+def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rows of ``pairs(centre, member)`` whose full sets, from ``texts(id, text)``, reach ``percent`` similarity.
 
     Each text travels once for each star it belongs to. A star of many members
     is split into blocks, each with its own copy of the centre.
@@ -114,7 +132,6 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, perce
     centres = sizes.select(
         F.col("centre").alias("id"), "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)), F.lit(0)
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     placed = texts.join(members.union(centres), "id").repartition("centre", "block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +187,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         alike = 100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")
         return pairs.where(alike & (F.col("id") != F.col("centre"))).select("centre", F.col("id").alias("member")).distinct()
 
-    links = materialize(confirmed_links(docs, worth_comparing(buckets), shingle_words, percent))
+    texts = materialize(texts_of(docs, buckets.select("id").distinct()))
+    links = materialize(confirmed_links(texts, worth_comparing(buckets), shingle_words, percent))
     crowded = buckets.where("members > 2").select("bucket", "id", "n")
     turn = 0
     while True:
@@ -186,7 +204,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         pairs = materialize(worth_comparing(pairs.select("id", "n", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n"))))
         if pairs.isEmpty():
             break
-        more = materialize(confirmed_links(docs, pairs, shingle_words, percent))
+        more = materialize(confirmed_links(texts, pairs, shingle_words, percent))
         if more.isEmpty():
             break
         links = links.union(more)
@@ -198,3 +216,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns."""
+    dropped = near_duplicates(docs, shingle_words, similarity).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
