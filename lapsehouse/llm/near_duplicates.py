@@ -188,7 +188,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         return pairs.where(alike & (F.col("id") != F.col("centre"))).select("centre", F.col("id").alias("member")).distinct()
 
     texts = materialize(texts_of(docs, buckets.select("id").distinct()))
-    links = materialize(confirmed_links(texts, worth_comparing(buckets), shingle_words, percent))
+    tried = materialize(worth_comparing(buckets))
+    links = materialize(confirmed_links(texts, tried, shingle_words, percent))
     crowded = buckets.where("members > 2").select("bucket", "id", "n")
     turn = 0
     while True:
@@ -201,9 +202,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         drawn = F.struct(F.xxhash64("bucket", "id", F.lit(turn)), "id", "n", "component")
         split = placed.groupBy("bucket").agg(F.min(drawn).alias("c"), F.min("component").alias("low"), F.max("component").alias("high"))
         pairs = placed.join(split.where("low <> high"), "bucket").where("component <> c.component")
-        pairs = materialize(worth_comparing(pairs.select("id", "n", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n"))))
+        drawn_pairs = worth_comparing(pairs.select("id", "n", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")))
+        both_ways = tried.union(tried.select("member", "centre"))
+        pairs = materialize(drawn_pairs.join(both_ways, ["centre", "member"], "left_anti"))
         if pairs.isEmpty():
             break
+        tried = tried.union(pairs)
         more = materialize(confirmed_links(texts, pairs, shingle_words, percent))
         if more.isEmpty():
             break
