@@ -59,10 +59,8 @@ def piece_model() -> bytes:
 
 def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, decoded)`` of each row of ``docs(doc_id, text, ...)``."""
-    encoded = docs.select("doc_id", sentencepiece_fst.encode(F.col("text"), model).alias("token_ids"))
-    return encoded.select(
-        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), sentencepiece_fst.decode(F.col("token_ids"), model).alias("decoded")
-    )
+    coded = docs.select("doc_id", sentencepiece_fst.encode_and_decode(F.col("text"), model).alias("t"))
+    return coded.select("doc_id", "t.token_ids", F.size("t.token_ids").alias("n_tokens"), "t.decoded")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

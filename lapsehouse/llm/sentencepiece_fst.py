@@ -10,7 +10,7 @@ far as the input needs:
   model would have merged across their border before either was complete.
 
 The tropical shortest path is the model's own encoding: every prefix of an input
-has exactly one path of finite weight. So each position keeps one arc back.
+has exactly one path of finite weight. So a position is one state of the search.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ from sentencepiece import sentencepiece_model_pb2
 _SPACE = "▁"
 #: Encoded words that a worker remembers before it starts afresh.
 WORD_CACHE = 1 << 19
-#: Characters at the start of a word whose arcs are remembered for other words.
-HEAD = 7
 #: Tokens decoded together.
 DECODE_TOKENS = 1 << 20
 
@@ -76,7 +74,6 @@ class Transducer:
         self.places = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
         self._edges: dict[str, tuple | None] = {}
         self._joins: dict[tuple[str, str], bool] = {}
-        self._heads: dict[str, list[str]] = {}
         self._words: dict[str, bytes] = {}
 
     def edges(self, piece: str) -> tuple[list, list] | None:
@@ -119,53 +116,55 @@ class Transducer:
             else:
                 j += 1
 
-    def _extend(self, word: str, back: list[str]) -> list[str]:
-        """Find the arc back from each further position of ``word``; ``back[i]`` is the piece that ends at i."""
-        ids, joins = self.ids, self._joins
-        for end in range(len(back), len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
+    def _follows(self, before: str, piece: str) -> bool:
+        """Whether the grammar lets ``piece`` come after ``before``; a character outside the vocabulary merges with nothing."""
+        known = self.edges(piece) is not None and (before not in self.ids or self.stays_apart(before, piece))
+        self._joins[before, piece] = known
+        return known
+
+    def shortest_path(self, word: str) -> list[int]:
+        """The ids on the path of finite weight through one word with its leading spaces.
+
+        The search goes depth first, by the longest piece. A position has one
+        state, so one that leads nowhere is never tried again.
+        """
+        ids, joins, length = self.ids, self._joins, len(word)
+        path, nowhere, before, at, size = [], set(), "", 0, min(self.longest, length)
+        while at < length:
+            while size:
+                piece = word[at : at + size]
                 if piece in ids:
-                    before = back[start]
                     known = joins.get((before, piece))
-                    if known is None:
-                        # A character outside the vocabulary, or the start, merges with nothing.
-                        free = before not in ids
-                        known = self.edges(piece) is not None and (free or self.stays_apart(before, piece))
-                        joins[before, piece] = known
-                    if known:
+                    if (self._follows(before, piece) if known is None else known) and at + size not in nowhere:
                         break
+                elif size == 1:
+                    break
+                size -= 1
+            if size:
+                path.append(piece)
+                at += size
+                size = min(self.longest, length - at)
             else:
-                piece = word[end - 1]
-            back.append(piece)
-        return back
-
-    def shortest_path(self, word: str) -> list[int]:
-        """The ids on the path of least weight through one word with its leading spaces."""
-        head = word[:HEAD]
-        back = self._heads.get(head)
-        if back is None:
-            back = self._heads[head] = self._extend(head, [""])
-        back = self._extend(word, back.copy())
-        ids = self.ids
-        path, end = [], len(word)
-        while end:
-            piece = back[end]
-            end -= len(piece)
+                nowhere.add(at)
+                size = len(path.pop())
+                at -= size
+                size -= 1
+            before = path[-1] if path else ""
+        if all(piece in ids for piece in path):
+            return [ids[piece] for piece in path]
+        out = []
+        for piece in path:
             if piece in ids:
-                path.append(ids[piece])
-            elif self.fallback:
-                path += [self.byte_ids[b] for b in reversed(piece.encode())]
+                out.append(ids[piece])
             else:
-                path.append(self.unknown)
-        return path[::-1]
+                out += [self.byte_ids[b] for b in piece.encode()] if self.fallback else [self.unknown]
+        return out
 
     def _word(self, word: str) -> bytes:
         found = self._words.get(word)
         if found is None:
             if len(self._words) >= WORD_CACHE:
                 self._words.clear()
-                self._heads.clear()
                 self._joins.clear()
             found = self._words[word] = array("i", self.shortest_path(word)).tobytes()
         return found
@@ -213,33 +212,41 @@ def read_model(path: str) -> bytes:
     return sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto()
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """The piece ids of each text, without start and end marks; null and empty texts have none."""
+def _encoded(column: pa.Array, model: bytes) -> pa.Array:
+    transducer = compiled(model)
+    found = [transducer.encode(x.as_py() or "") for x in column]
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
 
-    @F.arrow_udf("array<int>")
-    def ids(column: pa.Array) -> pa.Array:
-        transducer = compiled(model)
-        found = [transducer.encode(x.as_py() or "") for x in column]
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+def _decoded(column: pa.Array, model: bytes) -> pa.Array:
+    transducer = compiled(model)
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+    offsets, values = np.concatenate([[0], np.cumsum(sizes)]), column.flatten().to_numpy(zero_copy_only=False)
+    out, first = [], 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + DECODE_TOKENS, "right")) - 1)
+        last = min(last, len(column))
+        out += transducer.decode(values[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        first = last
+    return pa.array(out, pa.string())
 
-    return ids(text)
+
+def encode(text: Column, model: bytes) -> Column:
+    """The piece ids of each text, without start and end marks; null and empty texts have none."""
+    return F.arrow_udf(lambda column: _encoded(column, model), "array<int>")(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
     """The text of each array of piece ids; null is empty."""
+    return F.arrow_udf(lambda column: _decoded(column, model), "string")(ids)
+
+
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """Both at once, ``struct(token_ids, decoded)``; :func:`decode` of :func:`encode` would encode twice where both are used."""
+
+    def both(column: pa.Array) -> pa.Array:
+        ids = _encoded(column, model)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["token_ids", "decoded"])
 
-    @F.arrow_udf("string")
-    def texts(column: pa.Array) -> pa.Array:
-        transducer = compiled(model)
-        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
-        offsets, values = np.concatenate([[0], np.cumsum(sizes)]), column.flatten().to_numpy(zero_copy_only=False)
-        out, first = [], 0
-        while first < len(column):
-            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + DECODE_TOKENS, "right")) - 1)
-            last = min(last, len(column))
-            out += transducer.decode(values[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
-            first = last
-        return pa.array(out, pa.string())
-
-    return texts(ids)
+    return F.arrow_udf(both, "struct<token_ids: array<int>, decoded: string>")(text)
