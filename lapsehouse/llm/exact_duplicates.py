@@ -119,7 +119,7 @@ def _split_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _deal_out(leaders: DataFrame) -> DataFrame:
     """Bring texts with equal leading bytes together, by as many bytes as keep the parts small."""
     text = F.encode(F.regexp_replace(F.coalesce("document.text", F.lit("")), r"[\x20\x09-\x0D]+", " "), "UTF-8")
-    size, width = F.octet_length("document.text"), FIRST_BYTES
+    size, width, columns = F.octet_length("document.text"), FIRST_BYTES, leaders.columns
     while True:
         # At most one row for each PART_BYTES of text.
         large = leaders.where(F.length("part") == width).groupBy("part").agg(F.sum(size).alias("bytes"))
@@ -128,7 +128,7 @@ def _deal_out(leaders: DataFrame) -> DataFrame:
             return leaders.repartition("part").sortWithinPartitions("part")
         width *= 8
         longer = F.when(F.col("bytes").isNotNull(), F.substring(text, 1, width)).otherwise(F.col("part"))
-        leaders = leaders.join(F.broadcast(large), "part", "left").withColumn("part", longer).drop("bytes")
+        leaders = leaders.join(F.broadcast(large), "part", "left").withColumn("part", longer).select(columns)
 
 
 def _split(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -58,15 +58,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def good_sample(labels: DataFrame) -> DataFrame:
-    """``doc_id`` of at most :data:`TARGET_SAMPLE` rows labelled good and not toxic, drawn by hash."""
+    """``doc_id`` of at most :data:`TARGET_SAMPLE` rows labelled good and not toxic, drawn by hash.
+
+    The model of good texts is counted from those marked ``fit``; the others show how texts it hasn't seen weigh.
+    """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-    return good.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_SAMPLE)
+    return good.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_SAMPLE).withColumn(
+        "fit", F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(2)) == 0
+    )
 
 
 def fit_log_ratios(docs: DataFrame, sample: DataFrame) -> np.ndarray:
     """The log ratio of the good texts' model to the model of all texts, for each bucket."""
-    marked = docs.join(F.broadcast(sample.withColumn("good", F.lit(True))), "doc_id", "left")
-    counts = marked.select("text", F.coalesce("good", F.lit(False))).mapInArrow(_count, "bucket long, n long, good long")
+    marked = docs.join(F.broadcast(sample), "doc_id", "left")
+    counts = marked.select("text", F.coalesce("fit", F.lit(False))).mapInArrow(_count, "bucket long, n long, good long")
     every, good = np.zeros((2, BUCKETS + 2))
     for bucket, n, m in counts.groupBy("bucket").agg(F.sum("n"), F.sum("good")).collect():
         every[bucket], good[bucket] = n, m
@@ -113,7 +118,7 @@ def _selection(docs: DataFrame, labels: DataFrame) -> tuple[Column, DataFrame, i
     sample = materialize(good_sample(labels))
     weight = log_weight(F.col("text"), fit_log_ratios(docs.select("doc_id", "text"), sample))
     keys = materialize(docs.select("doc_id", weight.alias("log_weight")).withColumn("key", _key(F.col("log_weight"))))
-    good = keys.join(F.broadcast(sample), "doc_id")
+    good = keys.join(F.broadcast(sample.where("not fit")), "doc_id")
     floor = good.agg(F.percentile_approx("log_weight", LOSS, 10_000)).first()[0]
     wanted = keys.where(F.col("log_weight") >= floor - 1).count() if floor is not None else 0
     return weight, keys, _kth_largest(keys, wanted) if wanted else 0
@@ -127,7 +132,7 @@ def select_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns one row for each input row: ``doc_id``, ``log_weight`` and
     ``selected``. Null and empty texts weigh 0 and are treated like others of
     that weight. Repeated rows get the same key and are selected together.
-    Without any labelled good text, everything is selected.
+    With next to no labelled good texts, everything is selected.
     """
     _, keys, least = _selection(docs, labels)
     return keys.select("doc_id", "log_weight", (F.col("key") >= least).alias("selected"))
