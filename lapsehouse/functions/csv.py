@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A comma followed by an even number of double quotes up to the end of the
-#: line, i.e. a comma that is not inside a quoted field.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: A comma and the field after it: enclosed in double quotes, or all up to the
+#: next comma. Nothing is read twice, so very long lines take linear time.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:
@@ -21,9 +21,9 @@ def csv_fields(line: Column) -> Column:
 
     A field enclosed in double quotes may hold commas and doubled quotes;
     its enclosing quotes are removed and each doubled quote becomes one.
-    Other text is kept as it is, spaces included.
+    Other text is kept as it is, spaces and stray quotes included.
     """
-    return F.transform(F.split(line, _UNQUOTED_COMMA, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), _unquote)
 
 
 def delimited_fields(line: Column, sep: str = "|") -> Column:

@@ -12,7 +12,7 @@ from lapsehouse.schemas import MONEY
 VALID, MISSING, MALFORMED = "valid", "missing", "malformed"
 
 #: An optional sign, digits, and optionally a point followed by digits.
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 #: Largest number of integer digits (leading zeros aside) a money value may have.
 MAX_INTEGER_DIGITS = 12
 

@@ -193,8 +193,3 @@ def log_checks_with_retry(spark: SparkSession, tables_dir: str, run: Run = SCHED
     wh = Warehouse.for_inputs(spark, tables_dir)
     written = wh.replace_run(new_rows.drop("run_id"), "check_log", rerun.run_id)
     return kept.unionByName(written.select(*log.columns))
-
-
-def expected_checks() -> list[str]:
-    """Names of the five checks in logging order."""
-    return [c.name for c in RUN_CHECKS]

@@ -220,11 +220,12 @@ def staged_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("ingested_at").alias("first_arrival"),
         F.max("ingested_at").alias("last_arrival"),
     ).withColumn("table_name", F.lit("lapses"))
-    split = split_product_lines(read_table(spark, tables_dir, "product_lines"))
-    four = F.col("field_count") == len(PRODUCT_FIELDS)
-    products = split.groupBy("source_file").agg(
-        F.count_if(four).alias("rows_staged"),
-        F.count_if(~four).alias("rows_rejected"),
+    body = F.col("line_no") != 1
+    four = F.size(delimited_fields(F.col("line"), "|")) == len(PRODUCT_FIELDS)
+    # Banners count for nothing, but a file that holds only its banner has a row.
+    products = read_table(spark, tables_dir, "product_lines").groupBy("source_file").agg(
+        F.count_if(body & four).alias("rows_staged"),
+        F.count_if(body & ~four).alias("rows_rejected"),
         F.lit(None).cast("timestamp").alias("first_arrival"),
         F.lit(None).cast("timestamp").alias("last_arrival"),
     ).withColumn("table_name", F.lit("products"))

@@ -61,7 +61,9 @@ def scan_csv(spark: SparkSession, path: str, target: T.StructType | None = None)
     Fields may be quoted with ``"`` (a doubled quote inside is one quote).
     Header names are normalised; with ``target`` the columns are matched to
     it by name (missing as NULL, extras dropped). Spaces inside fields are
-    kept, and empty fields and missing-value markers become NULL.
+    kept, and empty fields and missing-value markers become NULL. Files whose
+    headers name other columns, or in another order, fail the read; read their
+    lines as text and use :func:`lapsehouse.plans.staging.client_csv_rows`.
     """
     raw = (
         spark.read.option("header", True)
@@ -71,6 +73,7 @@ def scan_csv(spark: SparkSession, path: str, target: T.StructType | None = None)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)
         .csv(path)
     )
     df = nullify_tokens(normalize_headers(raw), normalize_headers(raw).columns)
@@ -93,6 +96,8 @@ def scan_delimited(
         .option("header", True)
         .option("sep", sep)
         .option("quote", "\u0000")
+        # Lines are checked whole, however few of their columns are used.
+        .option("columnPruning", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST" if strict else "DROPMALFORMED")

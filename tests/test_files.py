@@ -64,3 +64,18 @@ def test_scan_delimited_lenient_drops_ragged_lines(spark, tmp_path):
     (tmp_path / "mixed.txt").write_text("banner\na|b|c|d\nx|y|z\n1|2|3|4|5\n", encoding="utf-8")
     df = scan_delimited(spark, str(tmp_path), ["c1", "c2", "c3", "c4"], strict=False)
     assert [tuple(r)[:4] for r in df.collect()] == [("a", "b", "c", "d")]
+
+
+def test_scan_csv_refuses_headers_in_another_order(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("client_id,name\n1,Ann\n")
+    (tmp_path / "2.csv").write_text("name,client_id\nBob,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        scan_csv(spark, str(tmp_path)).collect()
+
+
+def test_scan_delimited_checks_whole_lines(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("banner|||\na|b|c\na|b\na|b|c|d\n")
+    lenient = scan_delimited(spark, str(tmp_path), ["x", "y", "z"], strict=False)
+    assert lenient.select("x").count() == len(lenient.collect()) == 1
+    with pytest.raises(Exception):
+        scan_delimited(spark, str(tmp_path), ["x", "y", "z"]).select("x").collect()

@@ -71,3 +71,17 @@ def test_calendar(spark):
         "date_key": "int", "full_date": "date", "year": "smallint", "month_number": "smallint",
         "month_name": "string", "is_weekend": "boolean",
     }
+
+
+def test_csv_fields_with_stray_quotes_and_many_fields(spark):
+    many = ",".join(['"a,""b"'] * 20_000)
+    lines = ['x,a 5" pipe,b', ',"",', '"a"b,c', many]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").select("i", csv_fields(F.col("line")).alias("f"))
+    found = {r.i: r.f for r in rows.collect()}
+    assert found[0] == ["x", 'a 5" pipe', "b"] and found[1] == ["", "", ""] and found[2] == ['"a"b', "c"]
+    assert found[3] == ['a,"b'] * 20_000
+
+
+def test_money_with_a_line_end_is_malformed(spark):
+    outcome, value = money_outcome_and_value(F.col("t"))
+    assert tuple(spark.createDataFrame([("12\n",)], "t string").select(outcome, value).first()) == ("malformed", None)
