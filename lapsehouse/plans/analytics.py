@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsehouse.operators.materialize import materialize
 from lapsehouse.functions.money import VALID
 from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import newest_parsed
@@ -245,3 +246,23 @@ def reinstatement_rates(rows: DataFrame) -> DataFrame:
 def lapse_reinstatement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of lapsed policies later reinstated, per product and month of first lapse."""
     return reinstatement_rates(analytical_rows(spark, tables_dir))
+
+
+def premium_at_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lapses and lapsed premium per province and month, with rolling totals of three months; quiet months included."""
+    rows = analytical_rows(spark, tables_dir)
+    month = F.make_date("year", "month_number", F.lit(1)).alias("month")
+    totals = materialize(rows.groupBy("province", month).agg(F.count(F.lit(1)).alias("n"), _premium_total()))
+    months = F.explode(F.sequence(F.lit("2024-01-01").cast("date"), F.lit("2026-12-01").cast("date"), F.expr("interval 1 month")))
+    grid = totals.select(F.col("province").alias("p")).distinct().select("p", months.alias("m"))
+    filled = grid.join(totals, F.col("p").eqNullSafe(F.col("province")) & (F.col("m") == F.col("month")), "left")
+    recent = Window.partitionBy("p").orderBy("m").rowsBetween(-2, 0)
+    lapses = F.coalesce("n", F.lit(0)).cast("long")
+    return filled.select(
+        F.col("p").alias("province"),
+        F.col("m").alias("month"),
+        lapses.alias("lapses"),
+        F.col("premium_total").cast("decimal(24,2)").alias("premium_total"),
+        F.sum(lapses).over(recent).alias("lapses_3m"),
+        F.sum("premium_total").over(recent).cast("decimal(24,2)").alias("premium_3m"),
+    )
