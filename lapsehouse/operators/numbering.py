@@ -29,6 +29,22 @@ from lapsehouse.operators.materialize import materialize
 
 #: monotonically_increasing_id keeps the row index within its partition in the low 33 bits.
 _POSITION_BITS = 33
+#: Tasks that one job's ids have room for.
+_MAX_TASKS = 1 << 22
+
+
+def with_unique_ids(df: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Add the unique id ``name``, above ``start``, to rows that are about to be stored.
+
+    An id joins a row's position in its task with the task's number, so no
+    sort, shuffle or count is needed. Ids have gaps and follow no order. They
+    are fixed once the rows are written: give them in the writing pass and
+    read them back from there.
+    """
+    place = df.withColumn("_place", F.monotonically_increasing_id())
+    position = F.col("_place").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    task = F.shiftright("_place", _POSITION_BITS)
+    return place.withColumn(name, position * _MAX_TASKS + task + F.lit(start + 1).cast("long")).drop("_place")
 
 
 def number_rows(

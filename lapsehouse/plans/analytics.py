@@ -16,7 +16,7 @@ from lapsehouse.functions.money import VALID
 from lapsehouse.operators.materialize import materialize
 from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import newest_parsed
-from lapsehouse.plans.facts import analytical_rows, current_dimensions
+from lapsehouse.plans.facts import analytical_rows, analytical_totals, current_dimensions
 from lapsehouse.sources.tables import read_table
 
 #: Relative accuracy parameter of ``percentile_approx`` (rank error about n / 10,000).
@@ -32,11 +32,16 @@ def _premium_total():
     return F.sum("premium_amount").alias("premium_total")
 
 
+def _added_up():
+    """Lapses and premium from rows that hold totals."""
+    return F.sum("lapses").alias("lapses"), F.sum("premium_total").cast("decimal(24,2)").alias("premium_total")
+
+
 def monthly_lapses_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lapses, lapsed premium and distinct clients per month and product."""
-    rows = analytical_rows(spark, tables_dir)
+    rows = analytical_totals(spark, tables_dir)
     return rows.groupBy("year", "month_number", "product_code").agg(
-        F.count(F.lit(1)).alias("lapses"), _premium_total(), F.count_distinct("client_id").alias("clients")
+        *_added_up(), F.count_distinct("client_id").alias("clients")
     )
 
 
@@ -101,14 +106,13 @@ def repeat_lapse_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_lapse_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client: dimension attributes, lapses, premium, distinct products, first and last lapse."""
-    rows = analytical_rows(spark, tables_dir)
+    rows = analytical_totals(spark, tables_dir)
     return rows.groupBy("client_id").agg(
         F.first("client_name").alias("client_name"),
         F.first("province").alias("province"),
         F.first("income").alias("income"),
         F.first("income_imputed").alias("income_imputed"),
-        F.count(F.lit(1)).alias("lapses"),
-        _premium_total(),
+        *_added_up(),
         F.count_distinct("product_code").alias("products"),
         F.min("full_date").alias("first_lapse"),
         F.max("full_date").alias("last_lapse"),
@@ -128,9 +132,10 @@ def income_band(income):
 
 def income_band_lapses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lapses, clients and premium per income band, imputed and reported incomes apart."""
-    rows = analytical_rows(spark, tables_dir).withColumn("income_band", income_band(F.col("income")))
+    rows = analytical_totals(spark, tables_dir).withColumn("income_band", income_band(F.col("income")))
+    lapses, premium = _added_up()
     return rows.groupBy("income_band", "income_imputed").agg(
-        F.count(F.lit(1)).alias("lapses"), F.count_distinct("client_id").alias("clients"), _premium_total()
+        lapses, F.count_distinct("client_id").alias("clients"), premium
     )
 
 
@@ -149,8 +154,8 @@ def province_lapse_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients on file, lapsing clients and lapses per thousand clients, per province."""
     dimensions = current_dimensions(spark, tables_dir)
     on_file = dimensions[0].groupBy("province").agg(F.count(F.lit(1)).alias("clients"))
-    lapsing = analytical_rows(spark, tables_dir, dimensions).groupBy(F.col("province").alias("_p")).agg(
-        F.count_distinct("client_id").alias("lapsing_clients"), F.count(F.lit(1)).alias("lapses")
+    lapsing = analytical_totals(spark, tables_dir, dimensions).groupBy(F.col("province").alias("_p")).agg(
+        F.count_distinct("client_id").alias("lapsing_clients"), F.sum("lapses").alias("lapses")
     )
     joined = on_file.join(lapsing, on_file["province"].eqNullSafe(lapsing["_p"]), "left")
     return joined.select(

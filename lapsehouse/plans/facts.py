@@ -3,10 +3,8 @@
 Every delivered row becomes one fact, repeats included; unresolved keys stay
 NULL so that the checks can count them and the star view leaves them out.
 
-``lapse_id`` numbers facts in delivery order: files by their first arrival
-(earliest ``ingested_at``, then name), rows by ``row_index``. The ids do not
-depend on partitioning, and a load that appends new files in arrival order
-gives every row the same id as a full load.
+``lapse_id`` is unique and given in the pass that writes the facts, without a
+sort; files appended later get ids above all stored ones.
 
 Joins: the client dimension grows with the data, so it is joined by a
 shuffle on ``client_id`` (adaptive execution splits a hot client or a mass
@@ -24,7 +22,9 @@ from pyspark.sql import functions as F
 from lapsehouse.functions.calendar import date_key, in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
 from lapsehouse.operators.joins import broadcast_if_small, orphan_rows, small_side
-from lapsehouse.operators.numbering import number_rows
+from lapsehouse.operators.materialize import materialize
+from lapsehouse.operators.numbering import with_unique_ids
+from lapsehouse.operators.merge import max_key
 from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import upsert_clients
 from lapsehouse.plans.products import upsert_products
@@ -33,8 +33,8 @@ from lapsehouse.runs import SCHEDULED_RUN, Run
 from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
 
-VIEW_COLUMNS = (
-    "lapse_id", "policy_id", "premium_amount", "lapse_status", "loaded_at",
+#: Calendar, client and product columns of the analytical view.
+ATTRIBUTES = (
     "full_date", "year", "month_number", "month_name", "is_weekend",
     "client_id", "client_name", "income", "province", "income_imputed",
     "product_code", "product_name", "tier", "is_active",
@@ -63,11 +63,13 @@ def current_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client ids of the dimension after this run's upsert: stored ids and fed ids.
 
     Resolving whether a lapse has a client needs no keys or incomes, so
-    this skips deduplication, key assignment and imputation.
+    this skips deduplication, key assignment and imputation. The ids are
+    stored first: adaptive execution splits a hot client only in a join of
+    two stored tables.
     """
     stored = read_table(spark, tables_dir, "client_dim_state").select("client_id")
     fed = read_table(spark, tables_dir, "client_records").select("client_id")
-    return stored.unionByName(fed).distinct()
+    return materialize(stored.unionByName(fed).distinct())
 
 
 def current_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,42 +114,24 @@ def resolve_lapses(lapses: DataFrame, clients: DataFrame, products: DataFrame) -
     return out
 
 
-def with_lapse_ids(lapses: DataFrame, start: int = 0) -> DataFrame:
-    """Add ``lapse_id`` in delivery order, continuing after ``start``.
-
-    Files are ordered by first arrival. The per-file table has one row per
-    delivery file; it is broadcast when its row count (observed while it is
-    materialised) is under the broadcast bound, so the lapse rows are not
-    shuffled for this join.
-    """
-    files = small_side(lapses.groupBy("source_file").agg(F.min("ingested_at").alias("_file_first")))
-    keyed = lapses.join(files, "source_file")
-    order = [F.col("_file_first"), F.col("source_file"), F.col("row_index")]
-    return number_rows(keyed, order, "lapse_id", start).drop("_file_first")
-
-
-def fact_rows(resolved: DataFrame, run: Run, *extra: str) -> DataFrame:
-    """Fact columns of resolved, numbered lapse rows (plus ``extra`` columns)."""
-    return resolved.select(
+def fact_rows(resolved: DataFrame, run: Run, *extra: str, start: int = 0) -> DataFrame:
+    """Fact columns of resolved lapse rows (plus ``extra`` columns), with ids above ``start``, ready to be stored."""
+    return with_unique_ids(resolved, "lapse_id", start).select(
         "lapse_id", "policy_id", "premium_amount", "lapse_status",
         run.ts().alias("loaded_at"), "lapse_date_key", "client_key", "product_key", *extra,
     )
 
 
-def star_rows(resolved: DataFrame, calendar: DataFrame, run: Run | None = None) -> DataFrame:
-    """Resolved lapses with a calendar day, a client and a product (the star view's rows).
+def star_rows(resolved: DataFrame, calendar: DataFrame, *measures: str) -> DataFrame:
+    """``measures`` of resolved lapses with a calendar day, a client and a product, and these three's attributes.
 
-    Facts whose date is outside the calendar or whose client or product is
-    unresolved drop out. Without ``run``, ``lapse_id`` and ``loaded_at`` are
-    not required and the result carries the view's other columns.
+    Rows whose date is outside the calendar or whose client or product is
+    unresolved drop out.
     """
     days = F.broadcast(calendar.select("date_key", "full_date", "year", "month_number", "month_name", "is_weekend"))
     rows = resolved.filter(F.col("client_key").isNotNull() & F.col("product_key").isNotNull())
     rows = rows.join(days, rows["lapse_date_key"] == days["date_key"])
-    rows = rows.withColumn("product_code", F.col("dim_product_code"))
-    if run is None:
-        return rows.select(*[c for c in VIEW_COLUMNS if c not in ("lapse_id", "loaded_at")])
-    return rows.withColumn("loaded_at", run.ts()).select(*VIEW_COLUMNS)
+    return rows.withColumn("product_code", F.col("dim_product_code")).select(*measures, *ATTRIBUTES)
 
 
 def resolved_lapses(
@@ -166,24 +150,43 @@ def analytical_rows(
     ``dimensions`` (clients, products) may be passed when the caller has
     built them already.
     """
-    return star_rows(resolved_lapses(spark, tables_dir, dimensions), calendar_days(spark))
+    resolved = resolved_lapses(spark, tables_dir, dimensions)
+    return star_rows(resolved, calendar_days(spark), "policy_id", "premium_amount", "lapse_status")
+
+
+def analytical_totals(
+    spark: SparkSession, tables_dir: str, dimensions: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """``lapses`` and ``premium_total`` of the analytical view per client, product and day, with their attributes.
+
+    Lapses are added up before they meet the clients, so that a client with a
+    large share of all lapses brings few rows to the join.
+    """
+    clients, products = dimensions or current_dimensions(spark, tables_dir)
+    totals = read_table(spark, tables_dir, "lapse_records").groupBy(
+        "client_id", normalize_code(F.col("product_code")).alias("product_code"), "lapse_date"
+    ).agg(F.count(F.lit(1)).alias("lapses"), F.sum("premium_amount").alias("premium_total"))
+    return star_rows(resolve_lapses(totals, clients, products), calendar_days(spark), "lapses", "premium_total")
 
 
 # -- queries ----------------------------------------------------------------
+def _store_facts(
+    spark: SparkSession, tables_dir: str, run: Run, dimensions: tuple[DataFrame, DataFrame]
+) -> DataFrame:
+    facts = fact_rows(resolved_lapses(spark, tables_dir, dimensions), run)
+    return Warehouse.for_inputs(spark, tables_dir).replace(facts, "fct_lapses")
+
+
 def load_lapse_facts(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
     """One fact per delivered lapse row, written as ``fct_lapses`` replacing the previous run's."""
-    clients, products = current_dimensions(spark, tables_dir)
-    lapses = with_lapse_ids(read_table(spark, tables_dir, "lapse_records"))
-    facts = fact_rows(resolve_lapses(lapses, clients, products), run)
-    return Warehouse.for_inputs(spark, tables_dir).replace(facts, "fct_lapses")
+    return _store_facts(spark, tables_dir, run, current_dimensions(spark, tables_dir))
 
 
 def analytical_lapses(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
-    """Star view: each resolved lapse with its day, client and product; published as a view."""
+    """Star view over the facts, which this loads: each resolved lapse with its day, client and product."""
     clients, products = current_dimensions(spark, tables_dir)
-    lapses = with_lapse_ids(read_table(spark, tables_dir, "lapse_records"))
-    rows = star_rows(resolve_lapses(lapses, clients, products), calendar_days(spark), run)
-    return publish_view(rows, "analytical_lapses")
+    facts = _store_facts(spark, tables_dir, run, (clients, products))
+    return publish_view(star_join(facts, calendar_days(spark), clients, products), "analytical_lapses")
 
 
 def star_join(facts: DataFrame, dates: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
@@ -266,13 +269,12 @@ def lapse_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unresolved client references in lapse deliveries, with lapses and premium per id."""
-    lapses = read_table(spark, tables_dir, "lapse_records")
-    orphans = orphan_rows(lapses, current_client_ids(spark, tables_dir), F.col("client_id"), "client_id")
-    return orphans.groupBy("client_id").agg(
+    per_client = read_table(spark, tables_dir, "lapse_records").groupBy("client_id").agg(
         F.count(F.lit(1)).alias("lapses"),
         F.sum("premium_amount").alias("premium_total"),
         F.min("ingested_at").alias("first_ingested"),
     )
+    return orphan_rows(per_client, current_client_ids(spark, tables_dir), F.col("client_id"), "client_id")
 
 
 def orphan_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,14 +344,15 @@ def append_new_lapse_files(
     tables_dir: str,
     run: Run = SCHEDULED_RUN,
     cutoff: datetime = INCREMENTAL_CUTOFF,
-    max_rows_per_batch: int = 50_000_000,
+    max_rows_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Append facts for lapse files not loaded before, resumable after a stop.
 
     Files first delivered before ``cutoff``, and files recorded by another
     run in ``loaded_lapse_files``, count as loaded. The remaining files
-    are loaded in arrival order, in batches of whole files. Each batch
+    are loaded in arrival order, in batches of whole files, by default about
+    four, however many rows arrive. Their ids lie above all stored ones. Each batch
     overwrites the fact partitions of its own files and then records the
     files, so a stop between the two steps leads to a rewrite, never a
     duplicate. ``max_batches`` stops early (as a stop would). Returns the
@@ -363,14 +366,12 @@ def append_new_lapse_files(
     loaded = registry.select("source_file", (F.col("run_id") == run.run_id).alias("mine")).collect()
     done_other = {r["source_file"] for r in loaded if not r["mine"]}
     done_here = {r["source_file"] for r in loaded if r["mine"]}
-    offsets, running = {}, 0
-    for r in stats:
-        offsets[r["source_file"]] = running
-        running += r["rows"]
     pending = [
         r for r in stats
         if r["after_cutoff"] and r["source_file"] not in done_other | done_here
     ]
+    if max_rows_per_batch is None:
+        max_rows_per_batch = -(-sum(r["rows"] for r in pending) // 4)
     clients = products = None
     batches, batch, batch_rows = [], [], 0
     for r in pending:
@@ -388,8 +389,8 @@ def append_new_lapse_files(
             clients, products = current_dimensions(spark, tables_dir)
         names = [r["source_file"] for r in files]
         rows = lapses.filter(F.col("source_file").isin(names))
-        numbered = with_lapse_ids(rows, offsets[names[0]])
-        facts = fact_rows(resolve_lapses(numbered, clients, products), run, "source_file")
+        stored = wh.read_or_empty("fct_lapses_incremental", INCREMENTAL_FACT_SCHEMA, "source_file")
+        facts = fact_rows(resolve_lapses(rows, clients, products), run, "source_file", start=max_key(stored, "lapse_id"))
         (
             facts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

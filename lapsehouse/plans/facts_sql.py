@@ -20,24 +20,19 @@ dim_date AS (
     FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2024-01-01', DATE '2027-01-01', INTERVAL 1 DAY)))
 """
 
-#: lapse_id in delivery order: files by first arrival, then name, then row_index.
 RESOLVED_LAPSES = """
-lapse_files AS (SELECT source_file, min(ingested_at) AS first_in FROM lapse_records GROUP BY source_file),
-numbered_lapses AS (
-    SELECT l.*, row_number() OVER (ORDER BY f.first_in, l.source_file, l.row_index) AS lapse_id
-    FROM lapse_records l JOIN lapse_files f ON l.source_file = f.source_file),
 resolved_lapses AS (
-    SELECT n.*, CAST(strftime(n.lapse_date, '%Y%m%d') AS INTEGER) AS lapse_date_key,
+    SELECT l.*, CAST(strftime(l.lapse_date, '%Y%m%d') AS INTEGER) AS lapse_date_key,
            c.client_key, c.name AS client_name, c.income, c.province, c.income_imputed,
            p.product_key, p.product_code AS dim_product_code, p.product_name, p.tier, p.is_active
-    FROM numbered_lapses n
-    LEFT JOIN dim_clients c ON n.client_id = c.client_id
-    LEFT JOIN dim_products p ON upper(trim(n.product_code)) = p.product_code)
+    FROM lapse_records l
+    LEFT JOIN dim_clients c ON l.client_id = c.client_id
+    LEFT JOIN dim_products p ON upper(trim(l.product_code)) = p.product_code)
 """
 
 ANALYTICAL = """
 analytical AS (
-    SELECT r.lapse_id, r.policy_id, r.premium_amount, r.lapse_status,
+    SELECT r.policy_id, r.premium_amount, r.lapse_status,
            TIMESTAMPTZ '2027-01-10 06:00:00+00' AS loaded_at,
            d.full_date, d.year, d.month_number, d.month_name, d.is_weekend,
            r.client_id, r.client_name, r.income, r.province, r.income_imputed,
@@ -54,12 +49,14 @@ WAREHOUSE_CTES = (
 #: Up to the analytical view.
 VIEW_CTES = (*WAREHOUSE_CTES, ANALYTICAL)
 
+#: All columns but lapse_id, which may be any unique number.
 LOAD_LAPSE_FACTS = with_ctes(*WAREHOUSE_CTES) + """
-SELECT lapse_id, policy_id, premium_amount, lapse_status, TIMESTAMPTZ '2027-01-10 06:00:00+00' AS loaded_at,
+SELECT policy_id, premium_amount, lapse_status, TIMESTAMPTZ '2027-01-10 06:00:00+00' AS loaded_at,
        lapse_date_key, client_key, product_key
 FROM resolved_lapses
 """
 
+#: All columns but lapse_id.
 ANALYTICAL_LAPSES = with_ctes(*VIEW_CTES) + "SELECT * FROM analytical"
 
 _ISSUES = """

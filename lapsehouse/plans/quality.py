@@ -26,7 +26,13 @@ from lapsehouse.operators.quality import (
     check_count,
     checks_from_counts,
 )
-from lapsehouse.plans.facts import current_client_ids, current_clients, current_product_codes, with_membership
+from lapsehouse.plans.facts import (
+    current_client_ids,
+    current_clients,
+    current_product_codes,
+    orphan_client_ids,
+    with_membership,
+)
 from lapsehouse.runs import SCHEDULED_RUN, Run
 from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse, publish_view
@@ -123,9 +129,8 @@ def check_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_orphan_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check facts for lapses that reference no known client."""
-    lapses = read_table(spark, tables_dir, "lapse_records").select("client_id")
-    orphans = orphan_rows(lapses, current_client_ids(spark, tables_dir), F.col("client_id"), "client_id")
-    return check_count(ORPHAN_CLIENTS, orphans)
+    counts = orphan_client_ids(spark, tables_dir).agg(F.coalesce(F.sum("lapses"), F.lit(0)).alias("n"))
+    return checks_from_counts(counts, {ORPHAN_CLIENTS: "n"})
 
 
 def check_orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from lapsehouse.operators.numbering import number_rows
 from lapsehouse.operators.quality import INVALID_DATES, ORPHAN_CLIENTS, ORPHAN_PRODUCTS, checks_from_counts
 from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import ARRIVAL, archived_rows, other_runs_max_audit_id, upsert_clients
-from lapsehouse.plans.facts import fact_rows, resolve_lapses, star_join, with_lapse_ids
+from lapsehouse.plans.facts import fact_rows, resolve_lapses, star_join
 from lapsehouse.plans.products import upsert_products
 from lapsehouse.plans.quality import LOG_TABLE_SCHEMA, client_checks, log_rows, with_check_order
 from lapsehouse.plans.staging import PRODUCT_FIELDS, split_product_lines
@@ -85,7 +85,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED
     audit = wh.replace_run(audit.select(*audit_cols), "duplicates_audit", run.run_id)
 
     # Facts, replaced each run.
-    facts = wh.replace(fact_rows(resolve_lapses(with_lapse_ids(stg_lapses), clients, products), run), "fct_lapses")
+    facts = wh.replace(fact_rows(resolve_lapses(stg_lapses, clients, products), run), "fct_lapses")
 
     # Checks and their log.
     checks = with_check_order(client_checks(clients).unionByName(fact_checks(facts, calendar)))

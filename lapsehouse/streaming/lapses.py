@@ -17,27 +17,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from lapsehouse.functions.calendar import in_calendar
+from lapsehouse.functions.calendar import in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
 from lapsehouse.operators.joins import broadcast_if_small
-from lapsehouse.plans.facts import resolve_lapses, with_lapse_ids
+from lapsehouse.operators.merge import max_key
+from lapsehouse.operators.numbering import with_unique_ids
+from lapsehouse.plans.facts import resolve_lapses
 from lapsehouse.schemas import CLIENT_RECORDS, LAPSE_RECORDS
 
 LAPSE_COLUMNS = LAPSE_RECORDS.fieldNames()
 
 
-def delivery_stream(spark: SparkSession, landing: str, schema=LAPSE_RECORDS, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet delivery files under ``landing``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+def delivery_stream(
+    spark: SparkSession, landing: str, schema=LAPSE_RECORDS, files_per_batch: int | None = 1
+) -> DataFrame:
+    """A stream of the Parquet delivery files under ``landing``, oldest first; ``None`` takes all new files at once."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
-def client_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def client_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
     """A stream of landed client feed files."""
     return delivery_stream(spark, landing, CLIENT_RECORDS, files_per_batch)
 
@@ -71,28 +74,27 @@ def start_lapse_facts(
     """Resolve streamed lapse rows to facts and append them to ``output``.
 
     Dimensions are fixed for the life of the stream. Each micro-batch
-    numbers its rows after the rows of all earlier micro-batches (their
-    counts are kept in ``output/_batches``), so ids follow delivery order
-    as in a batch load. ``loaded_at`` is the processing time. A replayed
-    micro-batch overwrites its own partition.
+    gives its rows ids above those of all earlier micro-batches, whose
+    highest ids are kept in a table beside ``output``. ``loaded_at`` is the
+    processing time. A replayed micro-batch overwrites its own partition.
     """
     spark = lapses.sparkSession
     batches_path = output.rstrip("/") + "_batches"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark.createDataFrame([], "rows bigint, batch_id bigint").write.mode("append").partitionBy(
+        spark.createDataFrame([], "last_id bigint, batch_id bigint").write.mode("append").partitionBy(
             "batch_id"
         ).parquet(batches_path)
-        done = spark.read.schema("rows bigint, batch_id bigint").parquet(batches_path)
-        start = done.filter(F.col("batch_id") < batch_id).agg(F.sum("rows")).first()[0] or 0
-        numbered = with_lapse_ids(batch, int(start))
-        facts = resolve_lapses(numbered, clients, products).select(
+        done = spark.read.schema("last_id bigint, batch_id bigint").parquet(batches_path)
+        start = max_key(done.filter(F.col("batch_id") < batch_id), "last_id")
+        facts = with_unique_ids(resolve_lapses(batch, clients, products), "lapse_id", start).select(
             "lapse_id", "policy_id", "premium_amount", "lapse_status",
             F.current_timestamp().alias("loaded_at"), "lapse_date_key", "client_key", "product_key",
         )
         _write_batch(facts, output, batch_id)
-        rows = spark.read.parquet(output).filter(F.col("batch_id") == batch_id).count()
-        _write_batch(spark.createDataFrame([(rows,)], "rows bigint"), batches_path, batch_id)
+        written = spark.read.schema("lapse_id bigint, batch_id bigint").parquet(output)
+        last = max(start, max_key(written.filter(F.col("batch_id") == batch_id), "lapse_id"))
+        _write_batch(spark.createDataFrame([(last,)], "last_id bigint"), batches_path, batch_id)
 
     writer = lapses.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -124,9 +126,10 @@ def start_updates(aggregate: DataFrame, output: str, checkpoint: str, trigger: d
 def ingest_quality(lapses: DataFrame, products: DataFrame, delay: str = "1 day") -> DataFrame:
     """Streaming aggregate: per UTC day of arrival, rows, invalid dates and unresolved products.
 
-    Windows are tumbling days on ``ingested_at``. The watermark lets Spark
-    drop a day's state once deliveries have moved ``delay`` past it. The
-    product dimension is a static, size-checked broadcast side.
+    Windows are tumbling days on ``ingested_at``. A day is complete once
+    deliveries have moved ``delay`` past its end; in append mode it is then
+    emitted, once. Run it through :func:`finish`, which fails if a row came too
+    late for its day. The product dimension is a static, size-checked broadcast side.
     """
     known = broadcast_if_small(products.select(F.col("product_code").alias("_known")).distinct())
     flagged = lapses.withColumn("_code", normalize_code(F.col("product_code"))).join(
@@ -167,10 +170,46 @@ def newest_client_rows(spark: SparkSession, output: str) -> DataFrame:
 
 
 # -- deduplication ------------------------------------------------------------
-def dedup_lapses(lapses: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Each distinct lapse row once. Copies carry the same ``ingested_at``, so with a
-    watermark on it the state of a row is dropped once deliveries move past it."""
-    return lapses.withWatermark("ingested_at", delay).dropDuplicates(LAPSE_COLUMNS)
+def start_distinct_lapses(
+    lapses: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each distinct lapse row to ``output`` once, however late its copies arrive.
+
+    Copies carry the same ``ingested_at``, so a micro-batch is compared with the
+    stored rows of its own arrival days only: ``output`` is partitioned by
+    ``arrival_day``, then ``batch_id``. No state is kept and none expires. A
+    replayed micro-batch overwrites its own rows.
+    """
+    spark = lapses.sparkSession
+    stored_schema = StructType(LAPSE_RECORDS.fields + [StructField("arrival_day", DateType()), StructField("batch_id", LongType())])
+    # Rows without an arrival time share the first day of the epoch.
+    day = F.coalesce(utc_date(F.col("ingested_at")), F.lit("1970-01-01").cast("date"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark.createDataFrame([], stored_schema).write.mode("append").partitionBy("arrival_day", "batch_id").parquet(output)
+        # One value per day of arrival reaches the driver.
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        stored = spark.read.schema(stored_schema).parquet(output)
+        earlier = stored.filter(F.col("arrival_day").isin(days) & (F.col("batch_id") < batch_id)).select(*LAPSE_COLUMNS)
+        fresh = batch.select(*LAPSE_COLUMNS).subtract(earlier)
+        (
+            fresh.withColumn("arrival_day", day).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("arrival_day", "batch_id")
+            .parquet(output)
+        )
+
+    writer = lapses.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for ``query`` to end, and fail if its watermark left out rows that came too late."""
+    query.awaitTermination()
+    late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows arrived after their window was closed; allow a longer delay")
 
 
 def start_append(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

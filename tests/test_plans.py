@@ -11,6 +11,7 @@ from lapsehouse.plans import analytics, clients, facts, quality, staging
 from lapsehouse.plans.facts import analytical_rows
 from lapsehouse.runs import Run, SCHEDULED_RUN
 from lapsehouse.sources.tables import read_table
+from lapsehouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -104,6 +105,20 @@ def test_append_new_lapse_files_resumes_without_duplicates(spark, tables, fresh_
     assert set(rows) == {r[0] for r in new_files.collect()}
 
 
+def test_files_landed_late_get_unused_ids(spark, tables, tmp_path, fresh_warehouse):
+    """A file that lands later, yet arrived before others, takes none of their ids."""
+    folder = str(tmp_path / "in")
+    for name in ("client_records", "client_dim_state", "product_lines", "product_dim_state"):
+        read_table(spark, tables, name).write.parquet(f"{folder}/{name}.parquet")
+    lapses = read_table(spark, tables, "lapse_records").filter("ingested_at >= '2025-07-01'")
+    late = lapses.agg(F.min_by("source_file", "ingested_at")).first()[0]
+    for part in (lapses.filter(F.col("source_file") != late), lapses.filter(F.col("source_file") == late)):
+        part.write.mode("append").parquet(f"{folder}/lapse_records.parquet")
+        facts.append_new_lapse_files(spark, folder, Run("late-test", SCHEDULED_RUN.run_ts))
+    stored = Warehouse.for_inputs(spark, folder).read("fct_lapses_incremental")
+    assert stored.count() == lapses.count() == stored.select("lapse_id").distinct().count()
+
+
 def test_log_checks_with_retry_is_repeatable(spark, tables):
     # Each result is read before the next run replaces the run's log partition.
     first = Counter(map(tuple, quality.log_checks_with_retry(spark, tables).collect()))

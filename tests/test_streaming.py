@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 
 from lapsehouse.schemas import CLIENT_DIM, CLIENT_RECORDS, LAPSE_RECORDS, PRODUCT_DIM
 from lapsehouse.streaming import lapses as streams
@@ -16,17 +17,15 @@ def _land(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
 
 
-def test_dedup_stream_restarts_without_reemitting(spark, tmp_path):
+def test_distinct_lapses_keep_late_rows_and_restart_without_reemitting(spark, tmp_path):
     landing, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
-    t1, t2 = datetime(2025, 3, 2, 8), datetime(2025, 3, 3, 8)
-    first = [_lapse(1, "f1", t1), _lapse(1, "f1", t1), _lapse(2, "f1", t1)]
-    _land(spark, first, LAPSE_RECORDS, f"{landing}/d1")
-    streams.start_append(streams.dedup_lapses(streams.delivery_stream(spark, f"{landing}/*")), out, chk).awaitTermination()
-    second = [_lapse(3, "f2", t2), _lapse(3, "f2", t2)]
-    _land(spark, second, LAPSE_RECORDS, f"{landing}/d2")
-    streams.start_append(streams.dedup_lapses(streams.delivery_stream(spark, f"{landing}/*")), out, chk).awaitTermination()
+    t1, t2 = datetime(2025, 3, 2, 8), datetime(2025, 3, 30, 8)
+    first, late = _lapse(1, "f1", t1), _lapse(4, "f0", t1, d=None)
+    for k, rows in enumerate([[first, first, _lapse(2, "f1", t1)], [_lapse(3, "f2", t2)] * 2, [late, late, first]]):
+        _land(spark, rows, LAPSE_RECORDS, f"{landing}/d{k}")
+        streams.finish(streams.start_distinct_lapses(streams.delivery_stream(spark, f"{landing}/*"), out, chk))
     got = sorted((r["source_file"], r["row_index"]) for r in spark.read.parquet(out).collect())
-    assert got == [("f1", 1), ("f1", 2), ("f2", 3)]
+    assert got == [("f0", 4), ("f1", 1), ("f1", 2), ("f2", 3)]
 
 
 def test_monthly_counts_accumulate_across_restarts(spark, tmp_path):
@@ -73,20 +72,24 @@ def test_fact_stream_numbers_rows_once_across_restarts(spark, tmp_path):
     _land(spark, [_lapse(2, "f2", datetime(2025, 3, 5), client="9")], LAPSE_RECORDS, f"{landing}/d2")
     run()
     facts = spark.read.parquet(out).orderBy("lapse_id").collect()
-    assert [r["lapse_id"] for r in facts] == [1, 2, 3]
+    assert len({r["lapse_id"] for r in facts}) == 3
     assert [r["client_key"] for r in facts] == [1, 1, None]
     assert all(r["product_key"] == 1 and r["lapse_date_key"] == 20250301 for r in facts)
 
 
-def test_ingest_quality_windows(spark, tmp_path):
+def test_ingest_quality_emits_each_day_once_when_it_is_over(spark, tmp_path):
     landing, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
     products = spark.createDataFrame([(1, "PROD_000001", "X", "T", True)], PRODUCT_DIM)
-    rows = [_lapse(1, "f1", datetime(2025, 3, 2, 1)), _lapse(2, "f1", datetime(2025, 3, 2, 23), code="nope"),
-            _lapse(3, "f2", datetime(2025, 3, 3, 5), d=date(2023, 1, 1))]
-    _land(spark, rows, LAPSE_RECORDS, f"{landing}/d1")
-    streams.start_updates(
-        streams.ingest_quality(streams.delivery_stream(spark, f"{landing}/*"), products), out, chk
-    ).awaitTermination()
-    got = streams.current_rows(spark, out, ["window_start"], ["window_end", "rows", "bad_date", "no_product"])
-    got = sorted((r["window_start"], r["rows"], r["bad_date"], r["no_product"]) for r in got.collect())
-    assert got == [(datetime(2025, 3, 2), 2, 0, 1), (datetime(2025, 3, 3), 1, 1, 0)]
+
+    def deliver(name, *rows):
+        _land(spark, list(rows), LAPSE_RECORDS, f"{landing}/{name}")
+        days = streams.ingest_quality(streams.delivery_stream(spark, f"{landing}/*"), products)
+        streams.finish(streams.start_append(days, out, chk))
+        return sorted((r["window_start"], r["rows"], r["bad_date"], r["no_product"]) for r in spark.read.parquet(out).collect())
+
+    assert deliver("d1", _lapse(1, "f1", datetime(2025, 3, 2, 1)), _lapse(2, "f1", datetime(2025, 3, 2, 23), code="nope")) == []
+    assert deliver("d2", _lapse(3, "f2", datetime(2025, 3, 3, 5), d=date(2023, 1, 1))) == []
+    done = [(datetime(2025, 3, 2), 2, 0, 1), (datetime(2025, 3, 3), 1, 1, 0)]
+    assert deliver("d3", _lapse(4, "f3", datetime(2025, 3, 6))) == done
+    with pytest.raises(RuntimeError, match="1 rows arrived after"):
+        deliver("d4", _lapse(5, "f4", datetime(2025, 3, 2, 5)))
