@@ -205,6 +205,29 @@ def star_join(facts: DataFrame, dates: DataFrame, clients: DataFrame, products:
     )
 
 
+# -- repair -------------------------------------------------------------------
+def repair_orphan_facts(
+    wh: Warehouse, facts: DataFrame, lapses: DataFrame, clients: DataFrame, products: DataFrame, run: Run = SCHEDULED_RUN
+) -> DataFrame:
+    """Fill keys of ``facts`` that were unknown at loading and are in the dimensions now.
+
+    ``facts`` also hold ``source_file`` and ``row_index``, by which the missing
+    keys' codes are found in ``lapses``. The whole table is written as this run's
+    version of ``fct_lapses_repaired``; nothing but missing keys changes.
+    Returns a row for each delivered row repaired: its keys, those ``filled``,
+    and how many ``facts`` it has.
+    """
+    row, keys = ["source_file", "row_index"], ["client_key", "product_key"]
+    orphans = facts.filter("client_key is null or product_key is null").select(*row).distinct()
+    delivered = lapses.join(orphans, row, "left_semi").dropDuplicates(row)
+    found = resolve_lapses(delivered, clients, products).select(*row, *[F.col(k).alias(f"_{k}") for k in keys])
+    now_known = [F.when(F.col(k).isNull() & F.col(f"_{k}").isNotNull(), F.lit(k)) for k in keys]
+    repaired = facts.join(found, row, "left").withColumn("filled", F.array_compact(F.array(*now_known)))
+    repaired = repaired.withColumns({k: F.coalesce(k, f"_{k}") for k in keys}).select(*facts.columns, "filled")
+    stored = wh.write_version(repaired, "fct_lapses_repaired", run.run_id)
+    return stored.filter(F.size("filled") > 0).groupBy(*row, *keys, "filled").agg(F.count(F.lit(1)).alias("facts"))
+
+
 # -- delivery quality ---------------------------------------------------------
 def with_membership(lapses: DataFrame, client_ids: DataFrame, product_codes: DataFrame) -> DataFrame:
     """Lapse rows with ``client_key`` and ``product_key`` standing in as match markers.

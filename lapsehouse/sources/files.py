@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsehouse.operators.numbering import rank_within_groups
 from lapsehouse.functions.text import MISSING_MARKERS
 
 
@@ -55,6 +56,21 @@ def _with_source(df: DataFrame) -> DataFrame:
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+def scan_lines(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
+    """Read text files as ``(source_file, line_no, line)``, lines numbered from 1 in each file.
+
+    ``file_name`` is what ``source_file`` holds, by default the file's name
+    without its folder. A long file is read and numbered by many tasks.
+    """
+    name = F.col("_metadata.file_name") if file_name is None else file_name
+    lines = spark.read.text(path).select(
+        name.alias("source_file"), F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at"),
+    )
+    numbered = rank_within_groups(lines, ["source_file"], [F.col("_block"), F.col("_at")], "line_no")
+    return numbered.select("source_file", F.col("line_no").cast("long").alias("line_no"), "line")
+
+
 def scan_csv(spark: SparkSession, path: str, target: T.StructType | None = None) -> DataFrame:
     """Read CSV files with a header line, every field as text.
 
