@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsehouse.operators.joins import broadcast_if_small
+from lapsehouse.operators.joins import small_side
 from lapsehouse.operators.median import medians_with_overall
 
 PROVINCE, NATIONAL = "province", "national"
@@ -51,9 +51,8 @@ def impute_median(
     table exactly one row; both are joined to the gaps only.
     """
     per_group, overall = fill_values(df.filter(known), value_col, group_col, min_count)
-    # One row per group value, read from the materialised medians: broadcast
-    # after a row-count check, so the gaps are not shuffled by a possibly hot group.
-    qualified = broadcast_if_small(
+    # One row per group value: small, so the gaps are not shuffled by a possibly hot group.
+    qualified = small_side(
         per_group.filter("qualifies").select(F.col(group_col).alias("_grp"), F.col("median").alias("_grp_median"))
     )
     overall = overall.select(F.lit(0).alias("_one"), F.col("median").alias("_all_median"))

@@ -1,42 +1,26 @@
-"""Joins of facts to dimensions, with broadcasts only behind a size check."""
+"""Joins of facts to dimensions, whose small sides Spark broadcasts by their size in bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsehouse.operators.materialize import materialize_observed
+from lapsehouse.operators.materialize import materialize
 
-#: Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def small_side(df: DataFrame) -> DataFrame:
+    """Store a derived lookup table, so that Spark knows its size when it plans a join with it.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is one scalar, cheap on the small, already-aggregated sides
-    this is meant for. A side above the bound is left to a shuffle join,
-    which adaptive execution may still turn into a broadcast at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a derived lookup table once and broadcast it if it has at most ``max_rows`` rows.
-
-    The row count is observed while the table is written, so the check
-    costs no extra pass; above the bound the table is left to a shuffle join.
+    Up to ``spark.sql.autoBroadcastJoinThreshold`` bytes it is broadcast;
+    beyond, both sides are shuffled and adaptive execution splits hot keys.
     """
-    stored, seen = materialize_observed(df, F.count(F.lit(1)).alias("rows"))
-    return F.broadcast(stored) if seen["rows"] <= max_rows else stored
+    return materialize(df)
 
 
 def orphan_rows(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, small: bool = False) -> DataFrame:
     """Facts whose key matches no dimension row (a left anti join); a NULL key is an orphan.
 
-    ``small`` broadcasts the dimension's keys after a size check; otherwise
-    the join shuffles on the key and adaptive execution splits a hot key.
+    ``small`` stores the dimension's keys first, see :func:`small_side`.
     """
     keys = dim.select(F.col(dim_key).alias("_dim_key"))
     if small:

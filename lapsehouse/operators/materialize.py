@@ -9,12 +9,18 @@ and cuts the lineage of the plans built on it.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lapsehouse.session import ensure_checkpoint_dir
 
+#: Intermediate tables made by the job that runs now, if it deletes them.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def scratch_path(df: DataFrame) -> str:
     """A new, unique folder under the checkpoint folder."""
@@ -24,6 +30,8 @@ def scratch_path(df: DataFrame) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and return it read back."""
     path = scratch_path(df)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -33,3 +41,20 @@ def materialize_observed(df: DataFrame, *metrics: Column) -> tuple[DataFrame, di
     obs = Observation(f"materialize_{uuid.uuid4().hex[:8]}")
     stored = materialize(df.observe(obs, *metrics))
     return stored, obs.get
+
+
+def stores_results(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job ``(spark, ...)`` that returns stored tables: the intermediate tables it made are deleted at its end."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _made.set(made)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            _made.reset(token)
+            for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+                path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+    return run

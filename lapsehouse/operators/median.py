@@ -14,11 +14,6 @@ k-th smallest value of a group is found by three rounds of counting:
 
 The median interpolates the two middle values and is rounded half away
 from zero to whole cents.
-
-When every group is known to have few distinct values (a sketch of the
-distinct count per group is checked first), Spark's exact ``percentile``
-aggregate is used instead: its per-group buffer holds one entry per
-distinct value, which that check bounds, and it needs a single pass.
 """
 
 from __future__ import annotations
@@ -34,10 +29,6 @@ from lapsehouse.schemas import MONEY
 _SHIFTS = (32, 16, 0)
 _BUCKET_BITS = 16
 _FULL_RANGE = (-(1 << 48), (1 << 48) - 1)
-#: Largest distinct-value count per group for the single-pass exact aggregate.
-PERCENTILE_DISTINCT_LIMIT = 1_000_000
-#: Relative error of the distinct-count sketch used for that check.
-_SKETCH_RSD = 0.02
 
 
 def _same(cols: Sequence[str], prefix: str):
@@ -48,31 +39,29 @@ def kth_values(
     values: DataFrame,
     group_cols: Sequence[str],
     targets: DataFrame,
-    few_groups: bool = False,
     shifts: Sequence[int] = _SHIFTS,
 ) -> DataFrame:
     """The value of rank ``_rank`` (1-based, ascending) for each target.
 
     ``values``: group columns and ``_v`` (long, non-NULL).
     ``targets``: group columns, ``_target`` (an id) and ``_rank``.
-    ``few_groups`` states that the groups are a known, small set, so the
-    search ranges (two per group at most) are broadcast. ``shifts`` are the
-    bucket widths (as bit shifts) of the rounds; the first must cover the
-    whole value range in at most 2**16 buckets and the last must be 0.
+    ``shifts`` are the bucket widths (as bit shifts) of the rounds; the first
+    must cover the whole value range in at most 2**16 buckets and the last
+    must be 0.
     Returns group columns, ``_target`` and ``_value``.
     """
     group_cols = list(group_cols)
     keys = group_cols + ["_target"]
     state = targets.withColumn("_lo", F.lit(_FULL_RANGE[0])).withColumn("_hi", F.lit(_FULL_RANGE[1]))
-    for shift in shifts:
-        # The search ranges of a group are either equal or disjoint, so each
-        # value meets at most one of them.
-        ranges = state.select(*[F.col(c).alias("_r" + c) for c in group_cols], "_lo", "_hi").distinct()
-        if few_groups:
-            ranges = F.broadcast(ranges)
-        candidates = values.join(ranges, _same(group_cols, "_r")).filter(
-            F.col("_v").between(F.col("_lo"), F.col("_hi"))
-        )
+    candidates = values.withColumn("_lo", F.lit(_FULL_RANGE[0]))
+    for turn, shift in enumerate(shifts):
+        if turn:
+            # The search ranges of a group are either equal or disjoint, so each
+            # value meets at most one of them.
+            ranges = state.select(*[F.col(c).alias("_r" + c) for c in group_cols], "_lo", "_hi").distinct()
+            candidates = values.join(ranges, _same(group_cols, "_r")).filter(
+                F.col("_v").between(F.col("_lo"), F.col("_hi"))
+            )
         hist = (
             candidates.select(*group_cols, "_lo", F.shiftright(F.col("_v"), shift).alias("_b"))
             .groupBy(*group_cols, "_lo", "_b")
@@ -81,8 +70,6 @@ def kth_values(
         w = Window.partitionBy(*group_cols, "_lo").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
         cum = hist.withColumn("_cum", F.sum("_n").over(w))
         wanted = state.select(*[F.col(c).alias("_s" + c) for c in keys + ["_lo"]], "_rank")
-        if few_groups:
-            wanted = F.broadcast(wanted)
         picked = cum.join(wanted, _same(group_cols + ["_lo"], "_s")).filter(
             (F.col("_cum") - F.col("_n") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum"))
         )
@@ -129,27 +116,20 @@ def group_medians(
     values = source.filter(F.col(value_col).isNotNull()).select(
         *group_cols, (F.col(value_col) * 100).cast("long").alias("_v")
     )
-    counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_count"))
-    # One small job: the widest group's distinct count (sketched) and the value range.
-    spread = (
-        values.groupBy(*group_cols)
-        .agg(F.approx_count_distinct("_v", _SKETCH_RSD).alias("_nd"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        .agg(F.max("_nd").alias("widest"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi"))
-        .first()
+    # One small job also gives the value range.
+    stored = materialize(
+        values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_count"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     )
-    widest = spread["widest"]
-    if widest is not None and widest <= PERCENTILE_DISTINCT_LIMIT:
-        pairs = values.groupBy(*group_cols).agg((F.percentile("_v", 0.5) * 2).alias("_twice"))
-    else:
-        middle = [
-            counts.select(*group_cols, F.lit(0).alias("_target"), F.floor((F.col("_count") + 1) / 2).cast("long").alias("_rank")),
-            counts.select(*group_cols, F.lit(1).alias("_target"), F.ceil((F.col("_count") + 1) / 2).cast("long").alias("_rank")),
-        ]
-        kth = kth_values(
-            values, group_cols, middle[0].unionByName(middle[1]), few_groups=overall,
-            shifts=_shifts_for(spread["lo"], spread["hi"]),
+    lo, hi = stored.agg(F.min("_lo"), F.max("_hi")).first()
+    counts = stored.drop("_lo", "_hi")
+    middle = F.explode(
+        F.array(
+            F.struct(F.lit(0).alias("_target"), F.floor((F.col("_count") + 1) / 2).cast("long").alias("_rank")),
+            F.struct(F.lit(1).alias("_target"), F.ceil((F.col("_count") + 1) / 2).cast("long").alias("_rank")),
         )
-        pairs = kth.groupBy(*group_cols).agg(F.sum("_value").alias("_twice"))
+    )
+    targets = counts.select(*group_cols, middle.alias("_m")).select(*group_cols, "_m._target", "_m._rank")
+    pairs = kth_values(values, group_cols, targets, _shifts_for(lo, hi)).groupBy(*group_cols).agg(F.sum("_value").alias("_twice"))
     # (a + b) / 2 in cents, rounded half away from zero.
     twice = F.col("_twice")
     cents = F.when(twice >= 0, F.floor((twice + 1) / 2)).otherwise(-F.floor((-twice + 1) / 2))

@@ -20,6 +20,7 @@ from lapsehouse.operators.dedup import (
     losing_rows,
 )
 from lapsehouse.operators.impute import fill_values, impute_median
+from lapsehouse.operators.materialize import stores_results
 from lapsehouse.operators.merge import assign_new_keys, max_key, upsert
 from lapsehouse.operators.numbering import number_rows, rank_within_groups
 from lapsehouse.plans.staging import with_parsed_income
@@ -129,6 +130,7 @@ def other_runs_max_audit_id(wh: Warehouse, run_id: str) -> int:
     return max_key(existing.filter(F.col("run_id") != run_id), "audit_id")
 
 
+@stores_results
 def archive_duplicate_clients(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
     """Deduplication audit trail of this run, appended to ``duplicates_audit``.
 
@@ -243,6 +245,7 @@ def client_dimension_from_empty(records: DataFrame) -> DataFrame:
     return impute_dimension(keyed).select(*CLIENT_DIM.fieldNames())
 
 
+@stores_results
 def build_client_dimension(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
     """Build the client dimension from an empty start and write it.
 
@@ -282,6 +285,7 @@ def upsert_clients(state: DataFrame, records: DataFrame) -> DataFrame:
     return impute_dimension(keyed).select(*CLIENT_DIM.fieldNames())
 
 
+@stores_results
 def upsert_client_dimension(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
     """Upsert the client feed onto the stored client dimension and write the next version.
 

@@ -8,8 +8,8 @@ sort; files appended later get ids above all stored ones.
 
 Joins: the client dimension grows with the data, so it is joined by a
 shuffle on ``client_id`` (adaptive execution splits a hot client or a mass
-of NULL ids); the product dimension is catalogue-sized and the calendar has
-1,096 rows, so both are broadcast after a size check.
+of NULL ids); the product dimension is catalogue-sized and stored before the
+join, so Spark broadcasts it if it is small; the calendar has 1,096 rows.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from lapsehouse.functions.calendar import date_key, in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
-from lapsehouse.operators.joins import broadcast_if_small, orphan_rows, small_side
-from lapsehouse.operators.materialize import materialize
+from lapsehouse.operators.joins import orphan_rows, small_side
+from lapsehouse.operators.materialize import materialize, stores_results
 from lapsehouse.operators.numbering import with_unique_ids
 from lapsehouse.operators.merge import max_key
 from lapsehouse.plans.calendar import calendar_days
@@ -56,7 +56,8 @@ def current_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product dimension after this run's upsert."""
-    return upsert_products(read_table(spark, tables_dir, "product_dim_state"), read_table(spark, tables_dir, "product_lines"))
+    state, lines = (read_table(spark, tables_dir, name) for name in ("product_dim_state", "product_lines"))
+    return small_side(upsert_products(state, lines))
 
 
 def current_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,10 +103,8 @@ def resolve_lapses(lapses: DataFrame, clients: DataFrame, products: DataFrame) -
         "province",
         "income_imputed",
     )
-    product_side = broadcast_if_small(
-        products.select(
-            F.col("product_code").alias("dim_product_code"), "product_key", "product_name", "tier", "is_active"
-        )
+    product_side = products.select(
+        F.col("product_code").alias("dim_product_code"), "product_key", "product_name", "tier", "is_active"
     )
     out = lapses.withColumn("lapse_date_key", date_key(F.col("lapse_date")))
     out = out.join(client_side, out["client_id"] == F.col("_cid"), "left").drop("_cid")
@@ -177,6 +176,7 @@ def _store_facts(
     return Warehouse.for_inputs(spark, tables_dir).replace(facts, "fct_lapses")
 
 
+@stores_results
 def load_lapse_facts(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
     """One fact per delivered lapse row, written as ``fct_lapses`` replacing the previous run's."""
     return _store_facts(spark, tables_dir, run, current_dimensions(spark, tables_dir))
@@ -195,7 +195,7 @@ def star_join(facts: DataFrame, dates: DataFrame, clients: DataFrame, products:
     joined = (
         f.join(F.broadcast(dates.alias("d")), F.col("f.lapse_date_key") == F.col("d.date_key"))
         .join(clients.alias("c"), F.col("f.client_key") == F.col("c.client_key"))
-        .join(broadcast_if_small(products).alias("p"), F.col("f.product_key") == F.col("p.product_key"))
+        .join(products.alias("p"), F.col("f.product_key") == F.col("p.product_key"))
     )
     return joined.select(
         "f.lapse_id", "f.policy_id", "f.premium_amount", "f.lapse_status", "f.loaded_at",
@@ -234,7 +234,7 @@ def with_membership(lapses: DataFrame, client_ids: DataFrame, product_codes: Dat
 
     Only whether a client id or normalised product code exists is needed
     here, so the rows are joined to the sets of known ids and codes (the
-    codes as a size-checked broadcast) instead of to the full dimensions.
+    codes as a small side) instead of to the full dimensions.
     """
     ids = client_ids.select(F.col("client_id").alias("_cid"), F.lit(1).cast("long").alias("client_key"))
     codes = small_side(product_codes.select(F.col("product_code").alias("_pc"), F.lit(1).cast("long").alias("product_key")))
@@ -258,6 +258,7 @@ def issue_flags(resolved: DataFrame) -> DataFrame:
 ISSUE_CODES = ("bad_date", "negative_premium", "no_client", "no_premium", "no_product", "repeated")
 
 
+@stores_results
 def validate_lapse_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered lapse rows with at least one issue and the issues found; written as quarantine."""
     lapses = read_table(spark, tables_dir, "lapse_records")
@@ -362,6 +363,7 @@ def _file_stats(lapses: DataFrame, cutoff: datetime) -> list:
     return sorted(stats.collect(), key=lambda r: (r["first_micros"], r["source_file"]))
 
 
+@stores_results
 def append_new_lapse_files(
     spark: SparkSession,
     tables_dir: str,

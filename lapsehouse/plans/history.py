@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsehouse.functions.calendar import utc_date
 from lapsehouse.operators.history import value_runs
+from lapsehouse.operators.materialize import stores_results
 from lapsehouse.plans.clients import ARRIVAL
 from lapsehouse.plans.staging import with_parsed_income
 from lapsehouse.sources.tables import read_table
@@ -27,6 +28,7 @@ def client_versions(records: DataFrame) -> DataFrame:
     )
 
 
+@stores_results
 def client_lapse_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of all clients, written as ``client_history``."""
     versions = client_versions(read_table(spark, tables_dir, "client_records"))

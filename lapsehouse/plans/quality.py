@@ -16,6 +16,7 @@ from lapsehouse.functions.calendar import in_calendar, utc_month
 from lapsehouse.functions.text import normalize_code
 from lapsehouse.operators.dedup import duplicate_keys, latest_by_key
 from lapsehouse.operators.joins import orphan_rows
+from lapsehouse.operators.materialize import stores_results
 from lapsehouse.operators.quality import (
     DUPLICATE_CLIENTS,
     INVALID_DATES,
@@ -98,6 +99,7 @@ def log_rows(checks: DataFrame, run: Run, first_id: int) -> DataFrame:
     )
 
 
+@stores_results
 def quality_checks(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
     """The five check results of this run, recorded in the warehouse check log."""
     checks = _this_run_checks(spark, tables_dir)
@@ -182,19 +184,19 @@ def retried_run_id(log: DataFrame) -> str | None:
     return log.agg(F.max_by("run_id", "check_id")).first()[0]
 
 
+@stores_results
 def log_checks_with_retry(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
     """The whole check log after rerunning the last logged run.
 
     The last logged run is rerun at this run's time: its earlier rows,
     complete or partial, are replaced by its five new results, numbered
     after the highest id of the rows kept. Other runs' rows are unchanged.
-    The new rows are written to the run's partition of the warehouse log.
+    The corrected log is written as ``check_log_corrected``, apart from the warehouse's
+    own log, whose ids are numbered after those of all runs it holds.
     """
     log = read_table(spark, tables_dir, "check_log")
     retried = retried_run_id(log)
     rerun = Run(retried if retried is not None else run.run_id, run.run_ts)
     kept = log.filter(F.col("run_id") != rerun.run_id)
     new_rows = log_rows(_this_run_checks(spark, tables_dir), rerun, _max_id(kept) + 1)
-    wh = Warehouse.for_inputs(spark, tables_dir)
-    written = wh.replace_run(new_rows.drop("run_id"), "check_log", rerun.run_id)
-    return kept.unionByName(written.select(*log.columns))
+    return Warehouse.for_inputs(spark, tables_dir).replace(kept.unionByName(new_rows), "check_log_corrected")

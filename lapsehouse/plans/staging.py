@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lapsehouse.functions.csv import csv_fields, delimited_fields
 from lapsehouse.functions.money import money_outcome_and_value
 from lapsehouse.functions.text import nullify_markers, normalize_code, normalize_header, trimmed_or_null
-from lapsehouse.operators.joins import broadcast_if_small
+from lapsehouse.operators.joins import small_side
 from lapsehouse.sources.tables import read_table
 from lapsehouse.sources.warehouse import Warehouse
 
@@ -112,7 +112,7 @@ def split_client_csv(lines: DataFrame) -> DataFrame:
         F.transform(csv_fields(F.col("line")), normalize_header).alias("_header"),
     )
     data = lines.filter(F.col("line_no") != 1).withColumn("_fields", csv_fields(F.col("line")))
-    joined = data.join(broadcast_if_small(headers), data["source_file"] == F.col("_hfile"), "left")
+    joined = data.join(small_side(headers), data["source_file"] == F.col("_hfile"), "left")
     return joined.withColumn("expected", F.size("_header").cast("int")).withColumn(
         "found", F.size("_fields").cast("int")
     )

@@ -11,9 +11,11 @@ recorded, never raised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lapsehouse.functions.calendar import in_calendar
+from lapsehouse.operators.materialize import stores_results
 from lapsehouse.operators.numbering import number_rows
 from lapsehouse.operators.quality import INVALID_DATES, ORPHAN_CLIENTS, ORPHAN_PRODUCTS, checks_from_counts
 from lapsehouse.plans.calendar import calendar_days
@@ -45,9 +47,16 @@ def fact_checks(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     return checks_from_counts(counts, {ORPHAN_CLIENTS: "no_client", ORPHAN_PRODUCTS: "no_product", INVALID_DATES: "bad_date"})
 
 
+@stores_results
 def refresh_warehouse(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED_RUN) -> DataFrame:
     """Run the whole refresh for ``run`` and report the rows of each output."""
     wh = Warehouse.for_inputs(spark, tables_dir)
+    seen: dict[str, Observation] = {}
+
+    def counted(df: DataFrame, output: str, counts: Column = F.count(F.lit(1))) -> DataFrame:
+        """``df``, whose rows are counted while they are written."""
+        seen[output] = Observation(f"{run.run_id} {output}")
+        return df.observe(seen[output], counts.alias("rows"))
 
     # Staging: every client and lapse row with its arrival position; product
     # lines of exactly four fields, the others quarantined.
@@ -66,12 +75,17 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED
     )
 
     # Dimensions.
-    calendar = wh.replace(calendar_days(spark), "dim_date")
+    calendar = wh.replace(counted(calendar_days(spark), "dim_date"), "dim_date")
     clients = wh.write_version(
-        upsert_clients(read_table(spark, tables_dir, "client_dim_state"), stg_clients), "dim_clients", run.run_id
+        counted(upsert_clients(read_table(spark, tables_dir, "client_dim_state"), stg_clients), "dim_clients"),
+        "dim_clients",
+        run.run_id,
     )
     products = wh.write_version(
-        upsert_products(read_table(spark, tables_dir, "product_dim_state"), read_table(spark, tables_dir, "product_lines")),
+        counted(
+            upsert_products(read_table(spark, tables_dir, "product_dim_state"), read_table(spark, tables_dir, "product_lines")),
+            "dim_products",
+        ),
         "dim_products",
         run.run_id,
     )
@@ -82,10 +96,13 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED
     audit = number_rows(
         archived_rows(stg_clients, run), [F.col("client_id")] + [F.col(c) for c in ARRIVAL], "audit_id", audit_start
     )
-    audit = wh.replace_run(audit.select(*audit_cols), "duplicates_audit", run.run_id)
+    wh.replace_run(counted(audit.select(*audit_cols), "duplicates_audit"), "duplicates_audit", run.run_id)
 
     # Facts, replaced each run.
-    facts = wh.replace(fact_rows(resolve_lapses(stg_lapses, clients, products), run), "fct_lapses")
+    resolved = counted(resolve_lapses(stg_lapses, clients, products), "fct_lapses")
+    in_view = F.col("client_key").isNotNull() & F.col("product_key").isNotNull() & in_calendar(F.col("lapse_date"))
+    resolved = counted(resolved, "analytical_lapses", F.count_if(in_view))
+    facts = wh.replace(fact_rows(resolved, run), "fct_lapses")
 
     # Checks and their log.
     checks = with_check_order(client_checks(clients).unionByName(fact_checks(facts, calendar)))
@@ -95,13 +112,12 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED
         _max_of(history.filter(F.col("run_id") != run.run_id), "check_id"),
         _max_of(logged.filter(F.col("run_id") != run.run_id), "check_id"),
     ) + 1
-    log = wh.replace_run(log_rows(checks, run, first_id).drop("run_id"), "check_log", run.run_id)
+    wh.replace_run(counted(log_rows(checks, run, first_id).drop("run_id"), "quality_checks"), "check_log", run.run_id)
 
     # Views over the stored tables.
-    view = publish_view(star_join(facts, calendar, clients, products), "analytical_lapses")
-    whole_log = history.filter(F.col("run_id") != run.run_id).unionByName(
-        wh.read("check_log").select(*CHECK_LOG.fieldNames())
-    ).dropDuplicates(["check_id"])
+    publish_view(star_join(facts, calendar, clients, products), "analytical_lapses")
+    stored_log = wh.read("check_log").select(*CHECK_LOG.fieldNames())
+    whole_log = history.join(stored_log.select("run_id").distinct(), "run_id", "left_anti").unionByName(stored_log)
     publish_view(
         whole_log.orderBy(F.col("check_timestamp").desc(), F.col("check_id").desc())
         .limit(5)
@@ -109,13 +125,6 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, run: Run = SCHEDULED
         "quality_summary",
     )
 
-    counts = [
-        ("dim_date", calendar.count()),
-        ("dim_clients", clients.count()),
-        ("dim_products", products.count()),
-        ("fct_lapses", facts.count()),
-        ("duplicates_audit", audit.count()),
-        ("quality_checks", log.count()),
-        ("analytical_lapses", view.count()),
-    ]
+    outputs = ("dim_date", "dim_clients", "dim_products", "fct_lapses", "duplicates_audit", "quality_checks", "analytical_lapses")
+    counts = [(name, int(seen[name].get["rows"])) for name in outputs]
     return spark.createDataFrame(counts, "output_name string, row_count bigint")

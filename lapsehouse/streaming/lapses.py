@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from lapsehouse.functions.calendar import in_calendar, utc_date
 from lapsehouse.functions.text import normalize_code
-from lapsehouse.operators.joins import broadcast_if_small
+from lapsehouse.operators.joins import small_side
 from lapsehouse.operators.merge import max_key
 from lapsehouse.operators.numbering import with_unique_ids
 from lapsehouse.plans.facts import resolve_lapses
@@ -131,7 +131,7 @@ def ingest_quality(lapses: DataFrame, products: DataFrame, delay: str = "1 day")
     emitted, once. Run it through :func:`finish`, which fails if a row came too
     late for its day. The product dimension is a static, size-checked broadcast side.
     """
-    known = broadcast_if_small(products.select(F.col("product_code").alias("_known")).distinct())
+    known = small_side(products.select(F.col("product_code").alias("_known")).distinct())
     flagged = lapses.withColumn("_code", normalize_code(F.col("product_code"))).join(
         known, F.col("_code") == F.col("_known"), "left"
     )

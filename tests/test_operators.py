@@ -75,10 +75,7 @@ def _median_cents(values):
     return m.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-@pytest.mark.parametrize("force_buckets", [False, True])
-def test_group_medians_match_brute_force(spark, monkeypatch, force_buckets):
-    if force_buckets:
-        monkeypatch.setattr(median_module, "PERCENTILE_DISTINCT_LIMIT", 0)
+def test_group_medians_match_brute_force(spark):
     rnd = random.Random(3)
     rows = []
     for g, n in (("big", 2001), ("even", 40), ("one", 1), (None, 6)):
@@ -97,10 +94,7 @@ def test_group_medians_match_brute_force(spark, monkeypatch, force_buckets):
     assert (overall["known"], overall["median"]) == (len(rows), _median_cents([v for _, v in rows]))
 
 
-@pytest.mark.parametrize("force_buckets", [False, True])
-def test_half_cent_rounds_away_from_zero(spark, monkeypatch, force_buckets):
-    if force_buckets:
-        monkeypatch.setattr(median_module, "PERCENTILE_DISTINCT_LIMIT", 0)
+def test_half_cent_rounds_away_from_zero(spark):
     df = spark.createDataFrame(
         [("p", Decimal("1.00")), ("p", Decimal("1.01")), ("n", Decimal("-1.00")), ("n", Decimal("-1.01"))],
         "g string, v decimal(14,2)",
