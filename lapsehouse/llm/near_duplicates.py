@@ -10,6 +10,9 @@
    and each bucket links its members to one centre: a star, never all pairs.
 4. Each link is confirmed on the two documents' full sets. Buckets that still
    hold several components get other centres until a round finds no new link.
+5. What is left in buckets of several components is searched in full: sets that
+   are alike share one of their rarest shingles, so a passage that many
+   documents have in common neither hides a pair nor makes all of them candidates.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ _BINS = BANDS * ROWS
 STAR_BLOCK = 1000
 #: Rows of the bitmap that sorts out most texts before they are shuffled, 64 bits each.
 BITMAP_ROWS = 1 << 20
+#: Slots in which shingles are counted, to put rare ones before common ones.
+COUNT_SLOTS = 1 << 20
+#: Pairs that a task holds before it passes them on.
+PAIR_BLOCK = 1 << 18
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _PROBE_FROM = _rng.integers(0, _BINS, _BINS)
@@ -155,6 +162,110 @@ def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle_words: int, perc
     return placed.sortWithinPartitions("centre", "block", "part").mapInArrow(compare, "a long, b long")
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many shingles of the sets of ``texts(text)`` fall in each slot."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            for found in _sets(batch.column(0), shingle_words):
+                slots += np.bincount(_slots(np.concatenate(found)), minlength=COUNT_SLOTS)
+        used = np.flatnonzero(slots)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(slots[used])], names=["slot", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(COUNT_SLOTS, np.int64)
+    out[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    return out
+
+
+def pairs_across(rows: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of pairs from different components that share a shingle and may reach ``percent`` similarity.
+
+    ``rows`` holds shingle, id, component, size of the set and how much of it is
+    left from this shingle on, sorted by shingle. If it is the first that two sets
+    share, they have no more in common than the smaller rest.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+    ends = np.append(starts[1:], rows.shape[1])
+    several = np.minimum.reduceat(rows[2], starts) != np.maximum.reduceat(rows[2], starts)
+    for start, end in zip(starts[several], ends[several]):
+        group = rows[1:, start:end]
+        group = group[:, (100 + percent) * group[3] >= percent * (group[2] + group[2].min())]
+        _, component, sizes = np.unique(group[1], return_inverse=True, return_counts=True)
+        if len(sizes) < 2:
+            continue
+        # The largest component comes last, so its members are never compared with each other.
+        ids, _, n, rest = group[:, np.lexsort([component, sizes[component]])]
+        bounds = np.cumsum(np.sort(sizes))
+        for one in range(bounds[-2]):
+            other = bounds[np.searchsorted(bounds, one, "right")]
+            fits = (100 + percent) * np.minimum(rest[one], rest[other:]) >= percent * (n[one] + n[other:])
+            if fits.any():
+                found = ids[other:][fits]
+                yield np.full(len(found), ids[one]), found
+
+
+def unlinked_pairs(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``(centre, member)`` from different components of ``texts(id, text, component)`` that may be alike.
+
+    No pair that reaches ``percent`` similarity is left out. All shingles have one
+    order, rare ones first. Sets that are alike share a shingle among the first of
+    both, as too few would be left behind these. Counts only set the order: where
+    shingles share a slot, there are more pairs to compare but none is lost.
+    """
+    counts = shingle_counts(texts, shingle_words)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, components = (batch.column(k).to_numpy() for k in (0, 2))
+            done = 0
+            for found in _sets(batch.column(1), shingle_words):
+                sizes = np.array([len(x) for x in found])
+                firsts = np.minimum(sizes, sizes + percent * sizes // -100 + 1)
+                chosen = [x[np.argsort(counts[_slots(x)], kind="stable")[:k]] for x, k in zip(found, firsts)]
+                doc = np.repeat(np.arange(len(found)), firsts)
+                passed = np.arange(len(doc)) - np.repeat(np.cumsum(firsts) - firsts, firsts)
+                columns = [np.concatenate(chosen).view(np.int64), ids[done + doc], components[done + doc], sizes[doc], sizes[doc] - passed]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "id", "component", "n", "rest"])
+                done += len(found)
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def groups() -> Iterator[np.ndarray]:
+            held = np.empty((5, 0), np.int64)
+            for batch in batches:
+                held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+                whole = np.searchsorted(held[0], held[0, -1]) if held.size else 0
+                if whole:
+                    yield held[:, :whole]
+                    held = held[:, whole:]
+            if held.size:
+                yield held
+
+        def batch_of(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*pairs)], names=["centre", "member"])
+
+        ready, size = [], 0
+        for rows in groups():
+            for found in pairs_across(rows, percent):
+                ready.append(found)
+                size += len(found[0])
+                if size >= PAIR_BLOCK:
+                    yield batch_of(ready)
+                    ready, size = [], 0
+        if ready:
+            yield batch_of(ready)
+
+    schema = "shingle long, id long, component long, n long, rest long"
+    listed = texts.select("id", "text", "component").mapInArrow(first_shingles, schema)
+    found = listed.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(pair, "centre long, member long")
+    return found.distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group the rows of ``docs(doc_id, text, ...)`` whose sets of word shingles are alike.
 
@@ -213,6 +324,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
             break
         links = links.union(more)
 
+    # Any other pair that is alike lies in a bucket that still holds several components.
+    open_ids = placed.join(split.where("low <> high"), "bucket").select("id", "component").distinct()
+    left = materialize(texts.join(open_ids, "id"))
+    both_ways = tried.union(tried.select("member", "centre"))
+    pairs = materialize(unlinked_pairs(left, shingle_words, percent).join(both_ways, ["centre", "member"], "left_anti"))
+    links = links.union(materialize(confirmed_links(left.select("id", "text"), pairs, shingle_words, percent)))
+
     groups = connected_components(links.union(copies))
     return sketches.join(groups, sketches.doc_id == groups.node, "left").select(
         "doc_id",

@@ -97,6 +97,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root(i)) for i in sets}
 
 
+def test_near_duplicates_behind_a_common_passage(spark):
+    rows, pairs = [], {}
+    for group in range(0, 3000, 500):
+        passage = " ".join(f"p{group}_{i}" for i in range(201))
+        pairs[group + 301] = group + 300  # 200 of their 248 shingles are the same
+        for i in range(group, group + 500):
+            rows.append((i, f"{passage} {' '.join(f'd{i}_{k}' for k in range(24 if i - group in (300, 301) else 60))}"))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2, 0.8).collect()
+    assert {r.doc_id: r.component_id for r in found if r.component_id != r.doc_id} == pairs
+
+
 def test_near_duplicates_of_odd_rows(docs, empty):
     rows = near_duplicates.near_duplicates(docs).collect()
     found = {(r.doc_id, r.component_id, r.kept) for r in rows}
