@@ -36,10 +36,12 @@ CLASSES = {
     "base64": (re.compile(r"[0-9A-Za-z+/=_-]+"), 3.9),
 }
 _CANDIDATE = re.compile(r"[0-9A-Za-z+/=_-]{20,}")
-#: Candidates that are no secrets: UUIDs, names of words joined by signs, and placeholders.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*|.*(?i:example|placeholder|xxxx).*"
-)
+#: Candidates that are no secrets: UUIDs and placeholders.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?i:example|placeholder|xxxx).*")
+#: Words and numbers joined by signs. A word has one case, or capitals only where a word within it begins.
+_WORD = r"([A-Z]+|[A-Z]?[a-z]+([A-Z][a-z]+)*|[0-9]+)"
+_NAME = re.compile(rf"{_WORD}([-_/=+]+{_WORD})*[-_/=+]*")
+_INNER_CAPITAL = re.compile(r"(?<=[a-z])[A-Z]")
 
 
 def entropy_peaks(text: str, least: float, window: int = WINDOW) -> Iterator[tuple[int, int]]:
@@ -68,6 +70,25 @@ def entropy_peaks(text: str, least: float, window: int = WINDOW) -> Iterator[tup
         yield start, end
 
 
+def is_name(text: str) -> bool:
+    """Whether ``text`` is made of words and numbers, such as ``release-notes`` or ``getElementById``.
+
+    Random letters rarely have this form, and then mostly too many capitals.
+    """
+    return bool(_NAME.fullmatch(text)) and 4 * len(_INNER_CAPITAL.findall(text)) <= len(text)
+
+
+def _outside(start: int, end: int, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """The parts of a span that no known find covers; ``known`` is sorted."""
+    for s, e, _ in known:
+        if s < end and start < e:
+            if start < s:
+                yield start, s
+            start = e
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
     """``(start, end, kind)`` of the known formats, and of strings of high entropy outside them."""
     known = []
@@ -78,11 +99,15 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int,
     known = [(start, end, kind) for start, _, end, kind in sorted(known)]
     found = []
     for m in _CANDIDATE.finditer(text):
-        own = m[0]
-        if own.isalpha() or ALLOWED.fullmatch(own) or any(s < m.end() and m.start() < e for s, e, _ in known):
-            continue
-        least = next(bits for pattern, bits in CLASSES.values() if pattern.fullmatch(own))
-        found += [(m.start() + a, m.start() + b, "entropy") for a, b in entropy_peaks(own, least)]
+        for start, end in _outside(m.start(), m.end(), known):
+            # Signs that join a part to a known find aren't its own.
+            if start > m.start():
+                start += len(text[start:end]) - len(text[start:end].lstrip("+/=_-"))
+            own = text[start:end].rstrip("+/=_-") if end < m.end() else text[start:end]
+            if len(own) < WINDOW or ALLOWED.fullmatch(own) or is_name(own):
+                continue
+            least = next(bits for pattern, bits in CLASSES.values() if pattern.fullmatch(own))
+            found += [(start + a, start + b, "entropy") for a, b in entropy_peaks(own, least)]
     return known, found
 
 

@@ -176,6 +176,21 @@ def test_secrets(docs, empty):
     assert secret_scan.scan_secrets(empty).count() == 0
 
 
+def test_secrets_without_digits_and_beside_known_ones():
+    # All keys are made up for the test.
+    letters, key, access = "qZxRkWmLwBvXtNcHpJdG", "Zq8Rk2Lw9Xv4Tn7Bp3Hd6", "AKIA" + "Z9" * 8
+    for text, secrets in {
+        letters: [letters],
+        f"{letters}/{letters[::-1]}": [f"{letters}/{letters[::-1]}"],
+        f"{access}/{key}": [key],
+        f"{key}_{access}": [key],
+        f"{letters}/{access}_{key}": [letters, key],
+        "getElementByIdAndChangeColour": [],
+        "INTERNATIONALIZATION_and_Localization/2024": [],
+    }.items():
+        assert [text[a:b] for a, b, _ in secret_scan.find_secrets(text)[1]] == secrets
+
+
 def test_entropy_window_counts_like_a_full_count():
     text = "aabbccddeeffgghhiijjkkllmmnnooppqrstuvwxyz0123456789aaaaaaaaaaaaaaaaaaaaaaa"
 
