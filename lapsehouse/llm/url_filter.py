@@ -95,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
         judged.select(
             "page_id", "host", "path", "r.rule", "r.verdict",
             F.substring_index("host", ".", -1).alias("suffix"),
-            F.xxhash64("url").alias("draw"),
+            F.xxhash64("url", "page_id").alias("draw"),
             *[c.alias(name) for name, c in features.items()],
         )
     )

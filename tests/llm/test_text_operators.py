@@ -275,3 +275,15 @@ def test_url_verdicts(spark):
         assert row.verdict in ([verdict] if verdict else ["allow", "block"])
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
     assert {r.verdict for r in url_filter.judge_urls(pages.where("page_id > 3")).collect()} == {"allow"}
+
+
+def test_copies_of_one_url_do_not_fill_the_training_sample(spark, monkeypatch):
+    stored = []
+    keep = url_filter.materialize
+    monkeypatch.setattr(url_filter, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    monkeypatch.setattr(url_filter, "TRAINING_URLS", 100)
+    urls = [f"http://h{i}.{'example.com' if i % 2 else 'com'}/en/{i}" for i in range(200)]
+    first = spark.createDataFrame([(u,) for u in urls], "url string").orderBy(F.xxhash64("url")).first().url
+    pages = spark.createDataFrame(list(enumerate(urls + [first] * 200)), "page_id long, url string")
+    url_filter.judge_urls(pages)
+    assert stored[-1].count() == 100 and stored[-1].select("path").distinct().count() > 30
