@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from lapsehouse.llm import sentencepiece_fst
 from lapsehouse.llm.exact_duplicates import exact_duplicates
 from lapsehouse.llm.fingerprints import compare_with_edits
+from lapsehouse.llm.html_text import extract_main_text
 from lapsehouse.llm.language_model import score_documents
 from lapsehouse.llm.mixing import mix_plan
 from lapsehouse.llm.near_duplicates import near_duplicates
 from lapsehouse.llm.quality import select_good_documents
 from lapsehouse.llm.secret_scan import scan_secrets
 from lapsehouse.llm.sharding import place_documents
+from lapsehouse.llm.text_search import length_stratified_index, search
 from lapsehouse.llm.url_filter import judge_urls
+from lapsehouse.llm.whitening import whiten
 from lapsehouse.sources.tables import table_path
 
 #: The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names.
@@ -86,3 +89,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judge_urls(_read(spark, tables_dir, "pages"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page from its HTML."""
+    return extract_main_text(_read(spark, tables_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten every embedding along the four leading components."""
+    return whiten(_read(spark, tables_dir, "embeddings"), components=4)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best."""
+    return search(length_stratified_index(_read(spark, tables_dir, "documents")), _read(spark, tables_dir, "benchmark"), top=10)
