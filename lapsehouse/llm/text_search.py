@@ -22,17 +22,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsehouse.llm.words import hash_tokens, text_chunks
-from lapsehouse.operators.materialize import materialize
+from lapsehouse.operators.materialize import materialize, scratch_path
 
 #: Bytes of text that one stretch of the index covers. One longer text is a stretch of its own.
 STRETCH_BYTES = 8 << 20
+#: Bytes of the index that Spark reads at once. Its rows are long, and by default thousands of them would be.
+ROW_GROUP_BYTES = 8 << 20
 #: Terms of all queries that are searched for at once; more queries go in several passes.
 PASS_TERMS = 1 << 18
 
 #: Terms are runs of ASCII letters and digits and of all characters beyond ASCII.
 TERMS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
 
-_INDEX = "m long, docs array<long>, terms array<long>, counts array<int>, ends array<int>, postings array<int>"
+#: Long columns of numbers are stored as bytes, which Spark reads without a level and an offset for each number.
+_INDEX = "m long, docs array<long>, terms binary, counts binary, ends binary, postings binary"
 
 
 def _term_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,16 +91,16 @@ def _stretch(docs: np.ndarray, m: np.ndarray, postings: list[tuple[np.ndarray, .
     cuts = np.append(np.searchsorted(of_group, np.arange(len(strata))), len(groups))
     ends = np.append(groups[1:], len(at)) - firsts[of_group]
 
-    def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+    def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return pa.array([values[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])], pa.binary())
 
     columns = [
         pa.array(m[order][strata]),
-        lists(docs[order], np.append(strata, len(m))),
-        lists(term[groups], cuts),
-        lists(count[groups].astype(np.int32), cuts),
-        lists(ends.astype(np.int32), cuts),
-        lists((at - strata[stratum[at]]).astype(np.int32), np.append(firsts, len(at))),
+        pa.ListArray.from_arrays(pa.array(np.append(strata, len(m)), pa.int32()), pa.array(docs[order])),
+        packed(term[groups], cuts),
+        packed(count[groups].astype(np.int32), cuts),
+        packed(ends.astype(np.int32), cuts),
+        packed((at - strata[stratum[at]]).astype(np.int32), np.append(firsts, len(at))),
     ]
     return pa.RecordBatch.from_arrays(columns, names=["m", "docs", "terms", "counts", "ends", "postings"])
 
@@ -144,12 +147,13 @@ def length_stratified_index(docs: DataFrame) -> DataFrame:
     def normaliser(lengths: np.ndarray) -> np.ndarray:
         return 10 + 90 * lengths * n_docs // n_terms
 
-    return materialize(rows.mapInArrow(index, _INDEX))
+    path = scratch_path(docs)
+    rows.mapInArrow(index, _INDEX).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return docs.sparkSession.read.parquet(path)
 
 
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and where each row's begin and end."""
-    return column.values.to_numpy(), column.offsets.to_numpy()
+def _unpacked(column: pa.Array, kind: type) -> Iterator[np.ndarray]:
+    return (np.frombuffer(x.as_buffer(), kind) for x in column)
 
 
 def _found_in(terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,11 +169,9 @@ def document_frequencies(index: DataFrame, wanted: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(len(wanted), np.int64)
         for batch in batches:
-            (terms, cuts), (ends, _) = _flat(batch.column(0)), _flat(batch.column(1))
-            begins = np.roll(ends, 1)
-            begins[cuts[:-1]] = 0
-            hits, at = _found_in(terms, wanted)
-            held += np.bincount(at, (ends - begins)[hits], len(wanted)).astype(np.int64)
+            for terms, ends in zip(_unpacked(batch.column(0), np.int64), _unpacked(batch.column(1), np.int32)):
+                hits, at = _found_in(terms, wanted)
+                held += np.bincount(at, np.diff(ends, prepend=0)[hits], len(wanted)).astype(np.int64)
         some = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], names=["term", "n"])
 
@@ -208,35 +210,39 @@ class _Queries(NamedTuple):
 
 
 class _Stratum:
-    """One index row, as far as it concerns the queries: where each wanted term's postings lie, and their impacts."""
+    """The postings of the wanted terms in one index row, by groups of equal term and count."""
 
     def __init__(self, row: tuple[np.ndarray, ...], asked: _Queries):
         m, self.docs, terms, counts, ends, self.postings = row
-        hits, at = _found_in(terms, asked.wanted)
-        begins = np.where(hits > 0, ends[hits - 1], 0)
+        hits, self.term = _found_in(terms, asked.wanted)
+        self.begins, self.ends = np.where(hits > 0, ends[hits - 1], 0), ends[hits]
         counts = counts[hits].astype(np.int64)
-        impacts = 1_000_000_000 * counts // (1000 * counts + 8 * m)
+        self.impacts = 1_000_000_000 * counts // (1000 * counts + 8 * m)
         # A term's groups follow each other, the one with the greatest impact first.
-        firsts = _starts(at)
-        lasts = np.append(firsts, len(at))[1:] - 1
-        self.begins, self.ends, most = (np.zeros(len(asked.wanted), np.int64) for _ in range(3))
-        self.begins[at[firsts]] = begins[firsts]
-        self.ends[at[firsts]] = ends[hits][lasts]
-        most[at[firsts]] = impacts[firsts]
-        self.impacts = np.zeros(len(self.postings), np.int64)
-        spread, where = _ranges(begins, ends[hits])
-        self.impacts[where] = impacts[spread]
-        self.bounds = np.bincount(asked.query, (asked.weights * most)[asked.term])
-
-    def scores(self, asked: _Queries, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(query, score, doc)`` of the documents that reach the scores ``needed``."""
-        live = np.flatnonzero((self.bounds >= needed)[asked.query])
-        terms = asked.term[live]
-        pair, where = _ranges(self.begins[terms], self.ends[terms])
-        cells = asked.query[live][pair] * len(self.docs) + self.postings[where]
+        self.firsts = _starts(self.term)
+
+    def bounds(self, asked: _Queries) -> np.ndarray:
+        """For each query, a score that none of the documents exceeds."""
+        most = np.zeros(len(asked.wanted))
+        most[self.term[self.firsts]] = self.impacts[self.firsts]
+        return np.bincount(asked.query, (asked.weights * most)[asked.term])
+
+    def scores(self, asked: _Queries, live: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(query, score, doc)`` of the documents that reach the scores ``needed`` for the queries marked ``live``."""
+        begins, ends = np.zeros((2, len(asked.wanted)), np.int64)
+        begins[self.term[self.firsts]] = self.begins[self.firsts]
+        ends[self.term[self.firsts]] = self.ends[np.append(self.firsts, len(self.term))[1:] - 1]
+        impacts = np.zeros(len(self.postings))
+        group, where = _ranges(self.begins, self.ends)
+        impacts[where] = self.impacts[group]
+
+        pairs = np.flatnonzero(live[asked.query])
+        terms = asked.term[pairs]
+        pair, where = _ranges(begins[terms], ends[terms])
+        cells = asked.query[pairs][pair] * len(self.docs) + self.postings[where]
         cells, cell = np.unique(cells, return_inverse=True)
         # Sums of whole numbers below 2**53 are exact.
-        score = np.bincount(cell, asked.weights[terms][pair] * self.impacts[where], len(cells)).astype(np.int64)
+        score = np.bincount(cell, asked.weights[terms][pair] * impacts[where], len(cells)).astype(np.int64)
         query = cells // len(self.docs)
         good = score >= needed[query]
         return query[good], score[good], self.docs[cells[good] % len(self.docs)]
@@ -253,11 +259,14 @@ def _best_of_each_task(index: DataFrame, names: pa.Array, asked: _Queries, top:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _Best(len(names), top)
         for batch in batches:
-            m, lists = batch.column(0).to_numpy(), [_flat(batch.column(k)) for k in range(1, 6)]
-            rows = ((m[i], *(values[cuts[i] : cuts[i + 1]] for values, cuts in lists)) for i in range(len(m)))
-            for stratum in sorted((_Stratum(row, asked) for row in rows), key=lambda s: -s.bounds.max()):
-                if np.any(stratum.bounds >= best.needed):
-                    best.add(*stratum.scores(asked, best.needed))
+            docs, *numbers = (batch.column(k) for k in range(1, 6))
+            kinds = (np.int64, np.int32, np.int32, np.int32)
+            rows = list(zip(batch.column(0).to_pylist(), (x.values.to_numpy() for x in docs), *map(_unpacked, numbers, kinds)))
+            bounds = np.stack([_Stratum(row, asked).bounds(asked) for row in rows])
+            for i in np.argsort(-bounds.max(1)):
+                live = bounds[i] >= best.needed
+                if live.any():
+                    best.add(*_Stratum(rows[i], asked).scores(asked, live, best.needed))
         columns = [names.take(pa.array(best.query)), pa.array(best.doc), pa.array(best.score)]
         yield pa.RecordBatch.from_arrays(columns, names=["item_id", "doc_id", "score"])
 
