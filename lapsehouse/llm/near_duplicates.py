@@ -8,11 +8,10 @@
    cost nothing more.
 3. Signatures are cut into bands. Documents that agree on a band share a bucket,
    and each bucket links its members to one centre: a star, never all pairs.
-4. Each link is confirmed on the two documents' full sets. Buckets that still
-   hold several components get other centres until a round finds no new link.
-5. What is left in buckets of several components is searched in full: sets that
-   are alike share one of their rarest shingles, so a passage that many
-   documents have in common neither hides a pair nor makes all of them candidates.
+4. Each link is confirmed on the two documents' full sets.
+5. What isn't linked in a bucket of more than two documents is searched in full:
+   sets that are alike share several of their rarest shingles, so a passage that
+   many documents have in common neither hides a pair nor makes all of them candidates.
 """
 
 from __future__ import annotations
@@ -40,7 +39,12 @@ BITMAP_ROWS = 1 << 20
 COUNT_SLOTS = 1 << 20
 #: Pairs that a task holds before it passes them on.
 PAIR_BLOCK = 1 << 18
+#: Documents with a shingle in common that one task compares with all others that have it.
+SHINGLE_BLOCK = 1 << 14
+#: Sets must share one more of their rarest shingles for each so many that they have.
+SHINGLES_PER_SHARED = 16
 
+_FIRSTS = ["shingle", "block", "id", "component", "n", "rest", "own"]
 _rng = np.random.Generator(np.random.PCG64(7))
 _PROBE_FROM = _rng.integers(0, _BINS, _BINS)
 _PROBE_STEP = _rng.choice([s for s in range(1, _BINS) if np.gcd(s, _BINS) == 1], _BINS)
@@ -183,60 +187,74 @@ def shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
     return out
 
 
-def pairs_across(rows: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of pairs from different components that share a shingle and may reach ``percent`` similarity.
+def pairs_across(rows: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Pairs from different components that share a shingle and may reach ``percent`` similarity, with their sizes.
 
-    ``rows`` holds shingle, id, component, size of the set and how much of it is
-    left from this shingle on, sorted by shingle. If it is the first that two sets
-    share, they have no more in common than the smaller rest.
+    ``rows`` holds shingle, block, id, component, size of the set, ``rest`` and ``own``,
+    sorted by shingle and block. Two sets have no more in common than the smaller
+    rest. A pair is found in the block of one of its documents only.
     """
-    starts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+    starts = np.flatnonzero(np.concatenate([[True], (rows[:2, 1:] != rows[:2, :-1]).any(0)]))
     ends = np.append(starts[1:], rows.shape[1])
-    several = np.minimum.reduceat(rows[2], starts) != np.maximum.reduceat(rows[2], starts)
+    several = np.minimum.reduceat(rows[3], starts) != np.maximum.reduceat(rows[3], starts)
     for start, end in zip(starts[several], ends[several]):
-        group = rows[1:, start:end]
+        group = rows[2:, start:end]
         group = group[:, (100 + percent) * group[3] >= percent * (group[2] + group[2].min())]
         _, component, sizes = np.unique(group[1], return_inverse=True, return_counts=True)
         if len(sizes) < 2:
             continue
         # The largest component comes last, so its members are never compared with each other.
-        ids, _, n, rest = group[:, np.lexsort([component, sizes[component]])]
+        ids, _, n, rest, own = group[:, np.lexsort([group[0], component, sizes[component]])]
         bounds = np.cumsum(np.sort(sizes))
-        for one in range(bounds[-2]):
+        for one in np.flatnonzero(own[: bounds[-2]]):
             other = bounds[np.searchsorted(bounds, one, "right")]
             fits = (100 + percent) * np.minimum(rest[one], rest[other:]) >= percent * (n[one] + n[other:])
             if fits.any():
-                found = ids[other:][fits]
-                yield np.full(len(found), ids[one]), found
+                found = np.empty((4, np.count_nonzero(fits)), np.int64)
+                found[0], found[1], found[2], found[3] = ids[one], ids[other:][fits], n[one], n[other:][fits]
+                yield found
 
 
 def unlinked_pairs(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs ``(centre, member)`` from different components of ``texts(id, text, component)`` that may be alike.
 
     No pair that reaches ``percent`` similarity is left out. All shingles have one
-    order, rare ones first. Sets that are alike share a shingle among the first of
-    both, as too few would be left behind these. Counts only set the order: where
-    shingles share a slot, there are more pairs to compare but none is lost.
+    order, rare ones first. Sets that are alike share several shingles among the
+    first of both, as too few would be left behind these. Counts only set the order:
+    where shingles share a slot, there are more pairs to compare but none is lost. A
+    shingle that very many documents have is dealt out in blocks.
     """
     counts = shingle_counts(texts, shingle_words)
 
+    def shared(n: np.ndarray) -> np.ndarray:
+        """How many of their first shingles two sets must share, by the size of the smaller one."""
+        return 1 + n // SHINGLES_PER_SHARED
+
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, components = (batch.column(k).to_numpy() for k in (0, 2))
             done = 0
             for found in _sets(batch.column(1), shingle_words):
                 sizes = np.array([len(x) for x in found])
-                firsts = np.minimum(sizes, sizes + percent * sizes // -100 + 1)
+                firsts = np.minimum(sizes, sizes + percent * sizes // -100 + shared(sizes))
                 chosen = [x[np.argsort(counts[_slots(x)], kind="stable")[:k]] for x, k in zip(found, firsts)]
                 doc = np.repeat(np.arange(len(found)), firsts)
                 passed = np.arange(len(doc)) - np.repeat(np.cumsum(firsts) - firsts, firsts)
-                columns = [np.concatenate(chosen).view(np.int64), ids[done + doc], components[done + doc], sizes[doc], sizes[doc] - passed]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "id", "component", "n", "rest"])
+                shingle = np.concatenate(chosen)
+                blocks = 1 + counts[_slots(shingle)] // SHINGLE_BLOCK
+                row = np.repeat(np.arange(len(doc)), blocks)
+                block = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+                doc, id_ = doc[row], ids[done + doc[row]]
+                # Up to shared() - 1 shingles in common can have come before.
+                rest = sizes[doc] - passed[row] + shared(sizes[doc]) - 1
+                own = mixed(id_.view(np.uint64)) % blocks[row].astype(np.uint64) == block
+                columns = [shingle[row].view(np.int64), block, id_, components[done + doc], sizes[doc], rest, own.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=_FIRSTS)
                 done += len(found)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[np.ndarray]:
-            held = np.empty((5, 0), np.int64)
+            held = np.empty((len(_FIRSTS), 0), np.int64)
             for batch in batches:
                 held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
                 whole = np.searchsorted(held[0], held[0, -1]) if held.size else 0
@@ -246,24 +264,35 @@ def unlinked_pairs(texts: DataFrame, shingle_words: int, percent: int) -> DataFr
             if held.size:
                 yield held
 
-        def batch_of(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*pairs)], names=["centre", "member"])
+        def batch_of(pairs: list[np.ndarray]) -> pa.RecordBatch:
+            one, other, n, other_n = np.concatenate(pairs, axis=1)
+            needed = shared(np.minimum(n, other_n))
+            columns = [np.minimum(one, other), np.maximum(one, other), needed]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["centre", "member", "needed"])
 
         ready, size = [], 0
         for rows in groups():
             for found in pairs_across(rows, percent):
                 ready.append(found)
-                size += len(found[0])
+                size += found.shape[1]
                 if size >= PAIR_BLOCK:
                     yield batch_of(ready)
                     ready, size = [], 0
         if ready:
             yield batch_of(ready)
 
-    schema = "shingle long, id long, component long, n long, rest long"
-    listed = texts.select("id", "text", "component").mapInArrow(first_shingles, schema)
-    found = listed.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(pair, "centre long, member long")
-    return found.distinct()
+    listed = texts.select("id", "text", "component").mapInArrow(first_shingles, ", ".join(f"{c} long" for c in _FIRSTS))
+    found = listed.repartition("shingle", "block").sortWithinPartitions("shingle", "block")
+    found = found.mapInArrow(pair, "centre long, member long, needed long")
+    return found.groupBy("centre", "member", "needed").count().where("count >= needed").select("centre", "member")
+
+
+def linked_to(links: DataFrame) -> DataFrame:
+    """``(node, component)``: for each node of ``links(a, b)``, the least one within two links, itself included."""
+    both = links.union(links.select("b", "a"))
+    near = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    onward = near.select(F.col("node").alias("least"), F.col("least").alias("component"))
+    return near.join(onward, "least").select("node", "component")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -301,34 +330,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     texts = materialize(texts_of(docs, buckets.select("id").distinct()))
     tried = materialize(worth_comparing(buckets))
     links = materialize(confirmed_links(texts, tried, shingle_words, percent))
-    crowded = buckets.where("members > 2").select("bucket", "id", "n")
-    turn = 0
-    while True:
-        groups = connected_components(links)
-        turn += 1
-        # Buckets that span several components get a centre of their own, drawn by hash.
-        placed = crowded.join(groups, crowded.id == groups.node, "left").select(
-            "bucket", "id", "n", F.coalesce("component_id", "id").alias("component")
-        )
-        drawn = F.struct(F.xxhash64("bucket", "id", F.lit(turn)), "id", "n", "component")
-        split = placed.groupBy("bucket").agg(F.min(drawn).alias("c"), F.min("component").alias("low"), F.max("component").alias("high"))
-        pairs = placed.join(split.where("low <> high"), "bucket").where("component <> c.component")
-        drawn_pairs = worth_comparing(pairs.select("id", "n", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")))
-        both_ways = tried.union(tried.select("member", "centre"))
-        pairs = materialize(drawn_pairs.join(both_ways, ["centre", "member"], "left_anti"))
-        if pairs.isEmpty():
-            break
-        tried = tried.union(pairs)
-        more = materialize(confirmed_links(texts, pairs, shingle_words, percent))
-        if more.isEmpty():
-            break
-        links = links.union(more)
-
-    # Any other pair that is alike lies in a bucket that still holds several components.
-    open_ids = placed.join(split.where("low <> high"), "bucket").select("id", "component").distinct()
-    left = materialize(texts.join(open_ids, "id"))
-    both_ways = tried.union(tried.select("member", "centre"))
-    pairs = materialize(unlinked_pairs(left, shingle_words, percent).join(both_ways, ["centre", "member"], "left_anti"))
+
+    # Any other pair that is alike lies in a bucket whose members aren't all linked yet.
+    placed = buckets.where("members > 2").select("bucket", "id").join(linked_to(links).withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left = materialize(texts.join(placed.join(split, "bucket").select("id", "component").distinct(), "id"))
+    tried = tried.select(F.least("centre", "member").alias("centre"), F.greatest("centre", "member").alias("member"))
+    pairs = materialize(unlinked_pairs(left, shingle_words, percent).join(tried, ["centre", "member"], "left_anti"))
     links = links.union(materialize(confirmed_links(left.select("id", "text"), pairs, shingle_words, percent)))
 
     groups = connected_components(links.union(copies))
