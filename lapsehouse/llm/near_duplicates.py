@@ -42,7 +42,7 @@ PAIR_BLOCK = 1 << 18
 #: Documents with a shingle in common that one task compares with all others that have it.
 SHINGLE_BLOCK = 1 << 14
 #: Sets must share one more of their rarest shingles for each so many that they have.
-SHINGLES_PER_SHARED = 16
+SHINGLES_PER_SHARED = 100
 
 _FIRSTS = ["shingle", "block", "id", "component", "n", "rest", "own"]
 _rng = np.random.Generator(np.random.PCG64(7))
