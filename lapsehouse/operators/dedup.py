@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsehouse.operators.materialize import materialize
+
 
 def latest_by_key(
     df: DataFrame,
@@ -46,8 +48,12 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "row_count")
 
 
 def duplicated_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs on two or more rows (a semi join)."""
-    return df.join(duplicate_keys(df, keys).select(*keys), list(keys), "left_semi")
+    """Every row whose key occurs on two or more rows (a semi join).
+
+    The keys are stored first: adaptive execution can't split a hot key where one
+    side of the join comes straight from an aggregation.
+    """
+    return df.join(materialize(duplicate_keys(df, keys).select(*keys)), list(keys), "left_semi")
 
 
 def exclude_rows(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,6 +111,7 @@ def losing_row_counts(
     newest = latest_by_key(df, keys, order_cols, row_ids).select(
         *keys, *[F.col(c).alias(f"_newest_{c}") for c in row_ids]
     )
+    newest = materialize(newest)  # so that a hot key's rows can be split in the join
     joined = distinct.join(newest, keys)
     is_newest = F.lit(True)
     for c in row_ids:

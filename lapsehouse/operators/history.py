@@ -27,7 +27,7 @@ def value_runs(df: DataFrame, key: str, order_by: Sequence[str], values: Sequenc
     starts = rows.join(before, "_n", "left").filter(~F.struct(key, *values).eqNullSafe(F.col("_before")))
     runs = materialize(rank_within_groups(starts.drop("_before"), [key], [F.col("_n")], "run"))
     following = runs.select(key, F.col("run") - 1, at, "_n").toDF(key, "run", "ends_at", "_next")
-    last = rows.groupBy(key).agg(F.max("_n").alias("_last"))
+    last = materialize(rows.groupBy(key).agg(F.max("_n").alias("_last")))
     return runs.join(following, [key, "run"], "left").join(last, key).select(
         key, "run", *values, F.col(at).alias("begins_at"), "ends_at",
         (F.coalesce("_next", F.col("_last") + 1) - F.col("_n")).alias("rows"),

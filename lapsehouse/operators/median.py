@@ -113,8 +113,9 @@ def group_medians(
     # Without groups, one literal group keeps every join an equi-join.
     group_cols = list(group_cols) or ["_g"]
     source = df.withColumn("_g", F.lit(0)) if overall else df
-    values = source.filter(F.col(value_col).isNotNull()).select(
-        *group_cols, (F.col(value_col) * 100).cast("long").alias("_v")
+    # Every round reads the values, so they are computed and stored once.
+    values = materialize(
+        source.filter(F.col(value_col).isNotNull()).select(*group_cols, (F.col(value_col) * 100).cast("long").alias("_v"))
     )
     # One small job also gives the value range.
     stored = materialize(

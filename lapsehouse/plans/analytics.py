@@ -16,7 +16,7 @@ from lapsehouse.functions.money import VALID
 from lapsehouse.operators.materialize import materialize
 from lapsehouse.plans.calendar import calendar_days
 from lapsehouse.plans.clients import newest_parsed
-from lapsehouse.plans.facts import analytical_rows, analytical_totals, current_dimensions
+from lapsehouse.plans.facts import analytical_rows, analytical_totals, current_dimensions, known_dimensions
 from lapsehouse.sources.tables import read_table
 
 #: Relative accuracy parameter of ``percentile_approx`` (rank error about n / 10,000).
@@ -39,7 +39,7 @@ def _added_up():
 
 def monthly_lapses_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lapses, lapsed premium and distinct clients per month and product."""
-    rows = analytical_totals(spark, tables_dir)
+    rows = analytical_totals(spark, tables_dir, known_dimensions(spark, tables_dir))
     return rows.groupBy("year", "month_number", "product_code").agg(
         *_added_up(), F.count_distinct("client_id").alias("clients")
     )
@@ -59,7 +59,7 @@ def premium_at_risk_by_province_tier(spark: SparkSession, tables_dir: str) -> Da
 
 def weekend_lapse_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of lapses on weekend days, per month."""
-    rows = analytical_rows(spark, tables_dir)
+    rows = analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir))
     agg = rows.groupBy("year", "month_number").agg(
         F.count(F.lit(1)).alias("lapses"), F.count_if("is_weekend").alias("weekend_lapses")
     )
@@ -68,7 +68,7 @@ def weekend_lapse_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lapse_status_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lapses per month and delivered status text, with the status's share of the month."""
-    rows = analytical_rows(spark, tables_dir)
+    rows = analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir))
     agg = rows.groupBy("year", "month_number", "lapse_status").agg(F.count(F.lit(1)).alias("lapses"))
     # The aggregate has a handful of statuses per month; the window is small.
     month = Window.partitionBy("year", "month_number")
@@ -77,7 +77,7 @@ def lapse_status_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_products_by_lapsed_premium(spark: SparkSession, tables_dir: str, n: int = TOP_PRODUCTS) -> DataFrame:
     """The ``n`` products with the most premium on rows whose status is 'lapsed'."""
-    rows = analytical_rows(spark, tables_dir).filter(F.lower(F.trim(F.col("lapse_status"))) == "lapsed")
+    rows = analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir)).filter(F.lower(F.trim(F.col("lapse_status"))) == "lapsed")
     agg = rows.groupBy("product_code").agg(
         F.first("product_name").alias("product_name"),
         F.first("tier").alias("tier"),
@@ -93,7 +93,7 @@ def top_products_by_lapsed_premium(spark: SparkSession, tables_dir: str, n: int
 
 def repeat_lapse_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policies on two or more view rows, with their first and last lapse day and statuses."""
-    rows = analytical_rows(spark, tables_dir).filter(F.col("policy_id").isNotNull())
+    rows = analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir)).filter(F.col("policy_id").isNotNull())
     agg = rows.groupBy("policy_id").agg(
         F.count(F.lit(1)).alias("lapses"),
         F.count_distinct("full_date").alias("distinct_days"),
@@ -141,7 +141,7 @@ def income_band_lapses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inactive_product_lapses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lapses recorded against products marked inactive."""
-    rows = analytical_rows(spark, tables_dir).filter(~F.col("is_active"))
+    rows = analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir)).filter(~F.col("is_active"))
     return rows.groupBy("product_code").agg(
         F.first("product_name").alias("product_name"),
         F.count(F.lit(1)).alias("lapses"),
@@ -169,7 +169,7 @@ def province_lapse_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_lapse_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lapses and premium per calendar day, days without lapses included."""
-    per_day = analytical_rows(spark, tables_dir).groupBy(F.col("full_date").alias("_d")).agg(
+    per_day = analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir)).groupBy(F.col("full_date").alias("_d")).agg(
         F.count(F.lit(1)).alias("lapses"), _premium_total()
     )
     days = calendar_days(spark)
@@ -194,7 +194,7 @@ def approx_province_income_median(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_distinct_clients_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lapses and an approximate distinct-client count (HyperLogLog++) per product."""
-    rows = analytical_rows(spark, tables_dir)
+    rows = analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir))
     return rows.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("lapses"),
         F.approx_count_distinct("client_id", DISTINCT_RSD).cast("double").alias("approx_clients"),
@@ -203,7 +203,7 @@ def approx_distinct_clients_by_product(spark: SparkSession, tables_dir: str) ->
 
 def approx_premium_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and 95th percentile of premium per product tier."""
-    rows = analytical_rows(spark, tables_dir).filter(F.col("premium_amount").isNotNull())
+    rows = analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir)).filter(F.col("premium_amount").isNotNull())
     q = F.percentile_approx("premium_amount", [0.25, 0.5, 0.75, 0.95], QUANTILE_ACCURACY)
     agg = rows.groupBy("tier").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(
@@ -250,7 +250,7 @@ def reinstatement_rates(rows: DataFrame) -> DataFrame:
 
 def lapse_reinstatement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of lapsed policies later reinstated, per product and month of first lapse."""
-    return reinstatement_rates(analytical_rows(spark, tables_dir))
+    return reinstatement_rates(analytical_rows(spark, tables_dir, known_dimensions(spark, tables_dir)))
 
 
 def premium_at_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from lapsehouse.operators.dedup import (
     losing_rows,
 )
 from lapsehouse.operators.impute import fill_values, impute_median
-from lapsehouse.operators.materialize import stores_results
+from lapsehouse.operators.materialize import materialize, stores_results
 from lapsehouse.operators.merge import assign_new_keys, max_key, upsert
 from lapsehouse.operators.numbering import number_rows, rank_within_groups
 from lapsehouse.plans.staging import with_parsed_income
@@ -83,7 +83,7 @@ def duplicate_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicated_client_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct staged row of a repeated client id, with its copy count."""
     records = read_table(spark, tables_dir, "client_records")
-    repeated = duplicate_keys(records, ["client_id"]).select("client_id")
+    repeated = materialize(duplicate_keys(records, ["client_id"]).select("client_id"))
     rows = records.groupBy("source_file", "line_no").agg(
         F.first("client_id").alias("client_id"),
         F.first("name").alias("name"),

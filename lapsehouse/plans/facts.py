@@ -85,6 +85,17 @@ def current_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return current_clients(spark, tables_dir), current_products(spark, tables_dir)
 
 
+def known_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`current_dimensions` for reports that only ask whether a lapse has a client.
+
+    The clients' names, provinces and incomes are NULL, which spares the
+    deduplication, the keys and the imputation of all clients.
+    """
+    unknown = {c: F.lit(None).cast(t) for c, t in {"name": "string", "income": "decimal(14,2)", "province": "string", "income_imputed": "boolean"}.items()}
+    clients = current_client_ids(spark, tables_dir).withColumns({"client_key": F.lit(0).cast("long"), **unknown})
+    return clients, current_products(spark, tables_dir)
+
+
 # -- resolution ---------------------------------------------------------
 def resolve_lapses(lapses: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
     """Lapse rows with their date key and the matching client and product rows.

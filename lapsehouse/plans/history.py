@@ -63,22 +63,26 @@ def lapses_with_client_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lapses_as_of(lapses, client_versions(read_table(spark, tables_dir, "client_records")))
 
 
-def lapse_spells(lapses: DataFrame) -> DataFrame:
+def lapse_spells(lapses: DataFrame, *details: str) -> DataFrame:
     """Each spell from a policy's lapse to the reinstatement that ends it; open spells have no end.
 
     A policy's lapsed and reinstated events form runs that alternate. Each lapsed
-    run is a spell, and the next run begins with the event that ends it.
+    run is a spell, and the next run begins with the event that ends it. The
+    columns ``details`` of the event that began the spell are returned too.
     """
     status = F.lower(F.trim("lapse_status"))
     events = lapses.distinct().withColumn("status", status).filter(
         F.col("status").isin("lapsed", "reinstated") & F.col("policy_id").isNotNull() & F.col("lapse_date").isNotNull()
     )
     order = ["lapse_date", "ingested_at", "source_file", "row_index"]
-    runs = value_runs(events, "policy_id", order, ["status"], "lapse_date").filter("status = 'lapsed'")
+    events = events.withColumn("event", F.struct("lapse_date", *details))
+    runs = value_runs(events, "policy_id", order, ["status"], "event").filter("status = 'lapsed'")
+    lapsed_on, reinstated_on = F.col("begins_at.lapse_date"), F.col("ends_at.lapse_date")
     return runs.select(
         "policy_id", F.floor((F.col("run") + 1) / 2).cast("int").alias("spell"),
-        F.col("begins_at").alias("lapsed_on"), F.col("ends_at").alias("reinstated_on"),
-        F.datediff("ends_at", "begins_at").alias("days_lapsed"), F.col("rows").alias("lapses"),
+        lapsed_on.alias("lapsed_on"), reinstated_on.alias("reinstated_on"),
+        F.datediff(reinstated_on, lapsed_on).alias("days_lapsed"), F.col("rows").alias("lapses"),
+        *(F.col(f"begins_at.{c}").alias(c) for c in details),
     )
 
 
