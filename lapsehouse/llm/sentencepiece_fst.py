@@ -10,7 +10,8 @@ far as the input needs:
   model would have merged across their border before either was complete.
 
 The tropical shortest path is the model's own encoding: every prefix of an input
-has exactly one path of finite weight. So a position is one state of the search.
+has exactly one path of finite weight. So a position is one state of the search, which
+goes depth first and adds no weights up. Other kinds of models are refused.
 """
 
 from __future__ import annotations
