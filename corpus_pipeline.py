@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it
 keeps, with all their columns; the last returns token ids. :func:`run` writes
 each stage's result to the shared checkpoint folder, from where the next reads it.
+
+A null text counts as an empty one. Repeated rows and equal texts are copies: one is
+left after the second stage, which the mix may then repeat. Without documents, the
+result is empty.
 """
 
 from __future__ import annotations
