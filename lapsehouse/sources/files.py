@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsehouse.operators.materialize import materialize
 from lapsehouse.operators.numbering import rank_within_groups
 from lapsehouse.functions.text import MISSING_MARKERS
 
@@ -97,15 +98,7 @@ def scan_csv(spark: SparkSession, path: str, target: T.StructType | None = None)
     return conform_columns(df, target) if target is not None else df
 
 
-def scan_delimited(
-    spark: SparkSession, path: str, columns: Sequence[str], sep: str = "|", strict: bool = True
-) -> DataFrame:
-    """Read delimited text without quoting: skip line 1 of each file, name fields by position.
-
-    ``strict`` fails the read on a line with the wrong number of fields;
-    otherwise such lines are dropped. (For line-level quarantine, read the
-    lines as text and use :func:`lapsehouse.plans.staging.split_product_lines`.)
-    """
+def _read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep: str, mode: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     df = (
         spark.read.schema(schema)
@@ -116,12 +109,31 @@ def scan_delimited(
         .option("columnPruning", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST" if strict else "DROPMALFORMED")
+        .option("columnNameOfCorruptRecord", "rejected_line")
+        .option("mode", mode)
         .csv(path)
     )
     return _with_source(df)
 
 
+def scan_delimited(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str = "|", strict: bool = True
+) -> DataFrame:
+    """Read delimited text without quoting: skip line 1 of each file, name fields by position.
+
+    ``strict`` fails the read on a line with the wrong number of fields;
+    otherwise such lines are left to :func:`rejected_delimited_lines`.
+    """
+    return _read_delimited(spark, path, columns, sep, "FAILFAST" if strict else "DROPMALFORMED")
+
+
+def rejected_delimited_lines(spark: SparkSession, path: str, columns: Sequence[str], sep: str = "|") -> DataFrame:
+    """The lines that :func:`scan_delimited` leaves out when it isn't strict: ``rejected_line`` and ``source_file``."""
+    rows = _read_delimited(spark, path, [*columns, "rejected_line"], sep, "PERMISSIVE")
+    # Spark refuses to read nothing but rejected lines from text files, so they are stored with their fields first.
+    return materialize(rows.filter("rejected_line is not null")).select("rejected_line", "source_file")
+
+
 def scan_parquet(spark: SparkSession, path: str, target: T.StructType | None = None) -> DataFrame:
     """Read Parquet with its own types; header names normalised, optionally conformed to ``target``."""
     df = _with_source(normalize_headers(spark.read.parquet(path)))

@@ -5,7 +5,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from lapsehouse.sources.files import conform_columns, normalize_headers, parse_decimal, scan_csv, scan_delimited, scan_parquet
+from lapsehouse.sources.files import (
+    conform_columns,
+    normalize_headers,
+    parse_decimal,
+    rejected_delimited_lines,
+    scan_csv,
+    scan_delimited,
+    scan_parquet,
+)
 
 CLIENT_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in ("client_id", "name", "income", "province")])
 
@@ -64,6 +72,9 @@ def test_scan_delimited_lenient_drops_ragged_lines(spark, tmp_path):
     (tmp_path / "mixed.txt").write_text("banner\na|b|c|d\nx|y|z\n1|2|3|4|5\n", encoding="utf-8")
     df = scan_delimited(spark, str(tmp_path), ["c1", "c2", "c3", "c4"], strict=False)
     assert [tuple(r)[:4] for r in df.collect()] == [("a", "b", "c", "d")]
+    rejected = rejected_delimited_lines(spark, str(tmp_path), ["c1", "c2", "c3", "c4"])
+    assert sorted(r.rejected_line for r in rejected.collect()) == ["1|2|3|4|5", "x|y|z"]
+    assert rejected.filter("source_file like '%mixed.txt'").count() == 2
 
 
 def test_scan_csv_refuses_headers_in_another_order(spark, tmp_path):
