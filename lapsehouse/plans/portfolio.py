@@ -59,14 +59,34 @@ def lapse_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_client = analytical_totals(spark, tables_dir).groupBy("province", "tier", month, "client_id").agg(
         F.sum("lapses").alias("lapses"), F.sum("premium_total").alias("premium_total")
     )
+    return client_cube(per_client)
+
+
+def client_cube(per_client: DataFrame) -> DataFrame:
+    """The cube over ``per_client``, which has one row for each client, tier and month, with the client's one province.
+
+    A client counts once at every level: in the first of its rows, of its rows in a
+    tier, or of those in a month. These marks add up like lapses, so clients are
+    sorted a few times, but never repeated for each level.
+    """
+    def is_first(within: list[str], order: list[str]) -> Column:
+        return (F.row_number().over(Window.partitionBy("client_id", *within).orderBy(*order)) == 1).cast("long")
+
+    # How many rows count for a client, by whether tiers and months are totalled.
+    marked = per_client.repartition("client_id").withColumn("in_all", is_first([], ["tier", "month"]))
+    marked = marked.withColumn("in_tier", is_first(["tier"], ["month"])).withColumn("in_month", is_first(["month"], ["tier"]))
+    cells = marked.groupBy("province", "tier", "month").agg(
+        F.count(F.lit(1)).alias("in_cell"), *(F.sum(c).alias(c) for c in ("in_all", "in_tier", "in_month", "lapses", "premium_total"))
+    )
     levels = {"all_provinces": "province", "all_tiers": "tier", "all_months": "month"}
-    cube = per_client.cube(*levels.values()).agg(
+    cube = cells.cube(*levels.values()).agg(
         *((F.grouping(column) == 1).alias(flag) for flag, column in levels.items()),
-        F.sum("lapses").alias("lapses"),
-        F.count_distinct("client_id").alias("clients"),
+        *(F.sum(c).alias(c) for c in ("in_cell", "in_all", "in_tier", "in_month", "lapses")),
         F.sum("premium_total").cast("decimal(24,2)").alias("premium_total"),
     )
-    return cube.select(*levels.values(), *levels, "lapses", "clients", "premium_total")
+    clients = F.when(F.col("all_tiers") & F.col("all_months"), F.col("in_all")).when(F.col("all_months"), F.col("in_tier"))
+    clients = clients.when(F.col("all_tiers"), F.col("in_month")).otherwise(F.col("in_cell")).alias("clients")
+    return cube.select(*levels.values(), *levels, "lapses", clients, "premium_total")
 
 
 # -- distinct clients over any range of days -------------------------------------

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -64,6 +65,24 @@ def test_concurrent_lapses(spark):
     assert sorted(map(plain, found.collect())) == [("a", 3, day(9), ("p1", "p2", "p3")), ("c", 2, day(4), ("p7", "p8"))]
 
 
+def test_cube_counts_clients_without_repeating_them_for_each_level(spark):
+    rows = [
+        ("a", "P", "T1", day(0), 2, 5), ("a", "P", "T1", day(31), 1, None), ("a", "P", "T2", day(31), 1, 1),
+        ("b", "P", "T1", day(0), 1, 1), ("c", None, None, day(0), 1, None),
+    ]
+    schema = "client_id string, province string, tier string, month date, lapses bigint, premium_total decimal(24,2)"
+    cube = portfolio.client_cube(spark.createDataFrame([(*r[:5], None if r[5] is None else Decimal(r[5])) for r in rows], schema))
+    got = {tuple(r[:6]): tuple(r[6:]) for r in cube.collect()}
+    assert got[None, None, None, True, True, True] == (6, 3, 7)
+    assert got["P", None, None, False, True, True] == (5, 2, 7)
+    assert got[None, None, None, False, False, True] == (1, 1, None)
+    assert got[None, "T1", None, True, False, True] == (4, 2, 6)
+    assert got[None, None, day(31), True, True, False] == (2, 1, 1)
+    assert got["P", "T1", day(0), False, False, False] == (3, 2, 6)
+    repeated = [x for x in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in x]
+    assert repeated and not any("client_id" in x for x in repeated)
+
+
 def test_deliveries_add_to_the_stored_sketches(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     first = [(day(0), "a"), (day(0), "b"), (day(1), "a")]
