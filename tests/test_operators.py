@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsehouse.operators import median as median_module
-from lapsehouse.operators.dedup import duplicate_keys, latest_by_key, losing_rows
+from lapsehouse.operators.dedup import copies_by_digest, duplicate_keys, latest_by_key, losing_rows
 from lapsehouse.operators.impute import impute_median
 from lapsehouse.operators.merge import assign_new_keys, upsert
 from lapsehouse.operators.numbering import number_rows, rank_within_groups
 from lapsehouse.operators.quality import NULL_INCOMES, check_count
+from lapsehouse.plans.facts import exact_duplicate_lapses
 
 
 def test_latest_by_key_keeps_newest_and_tolerates_copies(spark):
@@ -179,3 +180,16 @@ def test_number_rows_splits_a_mass_of_identical_copies(spark):
     numbered = number_rows(df, [F.col("k")], "n")
     assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 4002))
     assert numbered.filter(F.col("k") == "other").first()["n"] == 1
+
+
+def test_copies_are_counted_by_short_keys(spark):
+    """The second and third row differ only in where their NULL is."""
+    rows = [("f", 1, "a", "b"), ("f", 1, None, "a"), ("f", 1, "a", None), ("f", 1, "a", "b"), ("g", 2, None, None)]
+    copies = copies_by_digest(spark.createDataFrame(rows, "file string, line int, x string, y string"), ["file", "line"])
+    assert sorted(map(tuple, copies.collect())) == [("f", 1, 1), ("f", 1, 1), ("f", 1, 2), ("g", 2, 1)]
+
+
+def test_duplicate_lapses_are_not_grouped_by_whole_rows(spark, data_root):
+    plan = exact_duplicate_lapses(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert keys and not any("policy_id" in k for k in keys)
