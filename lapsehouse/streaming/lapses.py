@@ -178,7 +178,8 @@ def start_distinct_lapses(
     Copies carry the same ``ingested_at``, so a micro-batch is compared with the
     stored rows of its own arrival days only: ``output`` is partitioned by
     ``arrival_day``, then ``batch_id``. No state is kept and none expires. A
-    replayed micro-batch overwrites its own rows.
+    replayed micro-batch overwrites its own rows. A day's rows are brought together
+    before they are written, else every task would write a file for every day.
     """
     spark = lapses.sparkSession
     stored_schema = StructType(LAPSE_RECORDS.fields + [StructField("arrival_day", DateType()), StructField("batch_id", LongType())])
@@ -194,6 +195,7 @@ def start_distinct_lapses(
         fresh = batch.select(*LAPSE_COLUMNS).subtract(earlier)
         (
             fresh.withColumn("arrival_day", day).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .hint("rebalance", "arrival_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("arrival_day", "batch_id")

@@ -28,6 +28,21 @@ def test_distinct_lapses_keep_late_rows_and_restart_without_reemitting(spark, tm
     assert got == [("f0", 4), ("f1", 1), ("f1", 2), ("f2", 3)]
 
 
+def test_distinct_lapses_write_one_file_a_day(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    _land(spark, [_lapse(i, "f1", datetime(2025, 3, 1 + i % 3, 8)) for i in range(60)], LAPSE_RECORDS, f"{tmp_path}/in/d1")
+    try:
+        spark.conf.set(setting, "false")
+        landed = streams.delivery_stream(spark, f"{tmp_path}/in/*")
+        streams.finish(streams.start_distinct_lapses(landed, f"{tmp_path}/out", f"{tmp_path}/chk"))
+    finally:
+        spark.conf.set(setting, before)
+    files = [f.parent.parent.name for f in (tmp_path / "out").rglob("batch_id=*/part-*.parquet")]
+    assert sorted(files) == [f"arrival_day=2025-03-0{n}" for n in (1, 2, 3)]
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 60
+
+
 def test_monthly_counts_accumulate_across_restarts(spark, tmp_path):
     landing, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
     _land(spark, [_lapse(1, "f1", datetime(2025, 3, 2)), _lapse(2, "f1", datetime(2025, 3, 2), code=" prod_000001")],
