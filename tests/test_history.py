@@ -5,7 +5,10 @@ from datetime import date, datetime, time, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from lapsehouse.operators import numbering
+from lapsehouse.operators.materialize import materialize
 from lapsehouse.plans import history
 from lapsehouse.plans.staging import with_parsed_income
 from lapsehouse.schemas import LAPSE_RECORDS
@@ -73,3 +76,21 @@ def test_lapse_spells(spark):
         ("A", 2, date(2025, 1, 20), None, None, 1),
         ("B", 1, date(2025, 1, 3), date(2025, 1, 3), 0, 1),
     ]
+
+
+def stored_by_spells(spark, data_root, monkeypatch):
+    """Columns and plans of the tables that are stored while rows are numbered."""
+    stored = []
+
+    def record(df):
+        stored.append((set(df.columns), df._jdf.queryExecution().optimizedPlan().toString()))
+        return materialize(df)
+
+    monkeypatch.setattr(numbering, "materialize", record)
+    history.lapse_spells(read_table(spark, f"{data_root}/sf0.001", "lapse_records"), "client_id")
+    return stored
+
+
+def test_spells_leave_the_order_behind(spark, data_root, monkeypatch):
+    stored = stored_by_spells(spark, data_root, monkeypatch)
+    assert stored and not any(columns & {"ingested_at", "source_file", "row_index"} for columns, _ in stored)
