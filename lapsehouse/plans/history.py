@@ -70,12 +70,13 @@ def lapse_spells(lapses: DataFrame, *details: str) -> DataFrame:
     run is a spell, and the next run begins with the event that ends it. The
     columns ``details`` of the event that began the spell are returned too.
     """
-    status = F.lower(F.trim("lapse_status"))
-    events = lapses.distinct().withColumn("status", status).filter(
+    order = ["lapse_date", "ingested_at", "source_file", "row_index"]
+    status = F.lower(F.trim("lapse_status")).alias("status")
+    events = lapses.select("policy_id", *order, status, *details).filter(
         F.col("status").isin("lapsed", "reinstated") & F.col("policy_id").isNotNull() & F.col("lapse_date").isNotNull()
     )
-    order = ["lapse_date", "ingested_at", "source_file", "row_index"]
-    events = events.withColumn("event", F.struct("lapse_date", *details))
+    # File and row number tell rows apart, so copies are found without the columns left out.
+    events = events.distinct().withColumn("event", F.struct("lapse_date", *details))
     runs = value_runs(events, "policy_id", order, ["status"], "event").filter("status = 'lapsed'")
     lapsed_on, reinstated_on = F.col("begins_at.lapse_date"), F.col("ends_at.lapse_date")
     return runs.select(

@@ -94,3 +94,9 @@ def stored_by_spells(spark, data_root, monkeypatch):
 def test_spells_leave_the_order_behind(spark, data_root, monkeypatch):
     stored = stored_by_spells(spark, data_root, monkeypatch)
     assert stored and not any(columns & {"ingested_at", "source_file", "row_index"} for columns, _ in stored)
+
+
+def test_spells_compare_only_what_they_use(spark, data_root, monkeypatch):
+    plan = stored_by_spells(spark, data_root, monkeypatch)[0][1]
+    compared = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert compared and not any("premium_amount" in line for line in compared)
