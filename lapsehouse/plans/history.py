@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsehouse.functions.calendar import utc_date
 from lapsehouse.operators.history import value_runs
-from lapsehouse.operators.materialize import stores_results
+from lapsehouse.operators.materialize import materialize, stores_results
 from lapsehouse.plans.clients import ARRIVAL
 from lapsehouse.plans.staging import with_parsed_income
 from lapsehouse.sources.tables import read_table
@@ -39,20 +39,20 @@ def lapses_as_of(lapses: DataFrame, versions: DataFrame) -> DataFrame:
     """Each distinct lapse of a known client with the client's version at the end (UTC) of the lapse day.
 
     ``on_record`` is false where the client was first heard of later; the first
-    version then stands in. Versions and lapses are brought down to one row per
-    client and day before they meet, so even a very busy client has few.
+    version then stands in. Each client's versions are brought down to the last of
+    each day and meet the lapses as one row, so lapses are read and matched once.
     """
+    day = utc_date(F.col("valid_from")).alias("day")
     version = F.struct("version", "name", "income", "province")
-    changes = versions.groupBy("client_id", utc_date(F.col("valid_from")).alias("day")).agg(F.max(version).alias("v"))
-    days = lapses.select("client_id", F.col("lapse_date").alias("day"), F.lit(None).cast(changes.schema["v"].dataType).alias("v"))
-    so_far = Window.partitionBy("client_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    known = changes.withColumn("asked", F.lit(False)).union(days.distinct().withColumn("asked", F.lit(True)))
-    known = known.withColumn("v", F.last("v", ignorenulls=True).over(so_far)).filter("asked")
-    first = versions.filter("version = 1").select("client_id", version.alias("first"))
-    at_day = known.join(first, "client_id").select(
-        "client_id", F.col("day").alias("lapse_date"), F.coalesce("v", "first").alias("v"), F.col("v").isNotNull().alias("on_record")
+    changes = versions.groupBy("client_id", day).agg(F.max(version).alias("v"), F.min(version).alias("first"))
+    histories = changes.groupBy("client_id").agg(
+        F.sort_array(F.collect_list(F.struct("day", "v"))).alias("history"), F.min("first").alias("first")
     )
-    return lapses.dropDuplicates(["source_file", "row_index"]).join(at_day, ["client_id", "lapse_date"]).select(
+    histories = materialize(histories)  # so that a busy client's lapses can be split in the join
+    rows = lapses.dropDuplicates(["source_file", "row_index"]).join(histories, "client_id")
+    so_far = F.filter("history", lambda h: h["day"] <= F.col("lapse_date"))
+    found = rows.withColumn("v", F.get(so_far, F.size(so_far) - 1)["v"])
+    return found.withColumn("on_record", F.col("v").isNotNull()).withColumn("v", F.coalesce("v", "first")).select(
         "source_file", "row_index", "client_id", "lapse_date", "policy_id", "premium_amount", "v.*", "on_record"
     )
 

@@ -78,6 +78,26 @@ def test_lapse_spells(spark):
     ]
 
 
+def test_lapses_are_read_once_to_find_their_clients(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(client):
+        read.add(1)
+        return client
+
+    counted = F.udf(count).asNondeterministic()
+    lapses = spark.range(100).select(
+        F.lit("f").alias("source_file"), F.col("id").alias("row_index"), F.lit("1").alias("client_id"), F.lit(date(2025, 1, 5)).alias("lapse_date"),
+        counted(F.col("id").cast("string")).alias("policy_id"), F.lit(None).cast("decimal(14,2)").alias("premium_amount"),
+    )
+    versions = [("1", n, f"name {n}", None, None, datetime(2025, 1, day)) for n, day in ((1, 5), (2, 5), (3, 6))]
+    versions = spark.createDataFrame(versions, "client_id string, version int, name string, income decimal(14,2), province string, valid_from timestamp")
+    found = history.lapses_as_of(lapses, versions)
+    assert {(r.version, r.name, r.on_record) for r in found.collect()} == {(2, "name 2", True)}
+    assert read.value == 100
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def stored_by_spells(spark, data_root, monkeypatch):
     """Columns and plans of the tables that are stored while rows are numbered."""
     stored = []
